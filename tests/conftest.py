@@ -48,42 +48,57 @@ def duck(base: str, sql: str):
     return cols, cur.fetchall()
 
 
-def _norm(v, digits=6):
+def _key(v):
+    """Coarse sort key: floats to 6 significant digits, NaN and NULL first."""
+    if v is None:
+        return (0, "")
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if math.isinf(v):
-            return v
-        return round(v, digits)
-    if hasattr(v, "as_tuple"):  # Decimal
-        return round(float(v), digits)
+        return (1, "nan") if math.isnan(v) else (2, float(f"{v:.6g}"))
+    if hasattr(v, "as_tuple"):
+        return (2, float(f"{float(v):.6g}"))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
+        return (3, tuple(_key(x) for x in v))
+    return (4, repr(v))
+
+
+def _close(a, b, rel=1e-9, abs_tol=1e-9):
+    if a is None or b is None:
+        return a is None and b is None
+    if hasattr(a, "as_tuple"):
+        a = float(a)
+    if hasattr(b, "as_tuple"):
+        b = float(b)
+    if isinstance(a, float) or isinstance(b, float):
+        if isinstance(a, float) and math.isnan(a):
+            return isinstance(b, float) and math.isnan(b)
+        if math.isinf(a) or math.isinf(b):
+            return a == b
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of(df):
     return [tuple(r) for r in df.collect()]
 
 
-def same_rows(spark_rows, duck_rows, digits=6):
-    a = sorted((tuple(_norm(v, digits) for v in r) for r in spark_rows), key=repr)
-    b = sorted((tuple(_norm(v, digits) for v in r) for r in duck_rows), key=repr)
-    return a == b
+def _sorted(rows):
+    return sorted(rows, key=lambda r: tuple(_key(v) for v in r))
 
 
-def assert_matches_sql(df, base, sql, digits=6):
-    cols, expected = duck(base, sql)
-    assert df.columns == cols, (df.columns, cols)
-    got = rows_of(df)
-    assert len(got) == len(expected), (len(got), len(expected))
-    assert same_rows(got, expected, digits), _first_diff(got, expected, digits)
+def diff_rows(got, expected):
+    """None when the row multisets agree within float tolerance, else a message."""
+    if len(got) != len(expected):
+        return f"{len(got)} rows != {len(expected)} rows"
+    for x, y in zip(_sorted(got), _sorted(expected)):
+        if not _close(tuple(x), tuple(y)):
+            return f"first difference: {x} != {y}"
+    return None
 
 
-def _first_diff(a, b, digits):
-    sa = sorted((tuple(_norm(v, digits) for v in r) for r in a), key=repr)
-    sb = sorted((tuple(_norm(v, digits) for v in r) for r in b), key=repr)
-    for x, y in zip(sa, sb):
-        if x != y:
-            return f"first difference: {x} != {y}"
-    return "row sets differ"
+def assert_matches_sql(df, base, sql):
+    cols, expected = duck(base, sql)
+    assert df.columns == cols, (df.columns, cols)
+    problem = diff_rows(rows_of(df), expected)
+    assert problem is None, problem
