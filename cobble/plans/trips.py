@@ -227,13 +227,20 @@ SELECT DISTINCT ON (trip_id) * FROM trips WHERE substring(md5('42:' || trip_id),
 
 # ---------------------------------------------------------------- file round trips
 
-def trips_csv_round_trip(spark: SparkSession, base: str, out: str | None = None, files: int = 8) -> DataFrame:
+def trips_csv_round_trip(spark: SparkSession, base: str, out: str | None = None, min_files: int = 8) -> DataFrame:
     """Write all trips rows as a folder of headed CSV files and read the whole
-    folder back with the declared trips schema."""
+    folder back with the declared trips schema.
+
+    Each task writes its own file, so large inputs give many files in
+    parallel; a small input with fewer than ``min_files`` partitions is spread
+    over ``min_files`` files so the folder still holds several.
+    """
     path = out or run_folder(spark, "trips_csv_round_trip")
     fmt = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     t = trips(spark, base)
-    (t.repartition(files).write.mode("overwrite").option("header", True)
+    if t.rdd.getNumPartitions() < min_files:
+        t = t.repartition(min_files)
+    (t.write.mode("overwrite").option("header", True)
      .option("timestampNTZFormat", fmt).csv(path))
     return (spark.read.schema(TRIP_SCHEMA).option("header", True).option("timestampNTZFormat", fmt)
             .option("mode", "FAILFAST").csv(path))

@@ -54,9 +54,12 @@ def log_word_count_stream(spark: SparkSession, base: str, waves: int = 2, files_
     source, sink, checkpoint = f"{root}/source", f"{root}/counts", f"{root}/checkpoint"
     lines = read_table(spark, base, "log_lines").select("value")
     wave_of = F.pmod(F.xxhash64("value"), F.lit(waves))
+    few = lines.rdd.getNumPartitions() < files_per_wave
     for w in range(waves):
-        (lines.filter(wave_of == w).repartition(files_per_wave)
-         .write.mode("overwrite").parquet(f"{source}/wave={w}"))
+        wave = lines.filter(wave_of == w)
+        # Large inputs keep their own partitioning (one file per task); a small
+        # one is spread so each arrival still spans several micro-batches.
+        (wave.repartition(files_per_wave) if few else wave).write.mode("overwrite").parquet(f"{source}/wave={w}")
         query = start_word_count(spark, f"{source}/wave=*/*.parquet", sink, checkpoint)
         query.awaitTermination()
         query.stop()

@@ -25,3 +25,43 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_matches_sql(job(spark, base), base, sql)
+
+
+def test_csv_ingest_round_trip(spark, odd):
+    back = L.listings_csv_ingest(spark, odd)
+    src = spark.read.parquet(f"{odd}/listings.parquet")
+
+    def norm(rows):
+        return sorted((tuple(None if v == "" else v for v in r) for r in rows), key=repr)
+
+    assert norm(back.collect()) == norm(src.collect())
+
+
+def test_popularity_label_rank_error(spark, sf01):
+    import math
+
+    rows = rows_of(L.popularity_label(spark, sf01))
+    positive = sorted(r[1] for r in rows if r[1] > 0)
+    m = len(positive)
+    threshold = {r[2] for r in rows}
+    assert len(threshold) == 1
+    t = threshold.pop()
+    ranks = [i + 1 for i, v in enumerate(positive) if v == t]
+    assert ranks and min(abs(r - math.ceil(0.75 * m)) for r in ranks) <= 0.01 * m
+    assert all(r[3] == (1 if r[1] >= t else 0) for r in rows)
+
+
+def test_models_laws(spark, sf01):
+    from cobble.plans import listings_models as LM
+
+    pm = LM.popularity_model(spark, sf01).first()
+    assert pm.tp + pm.tn + pm.fp + pm.fn == pm.test_rows
+    assert all(0 <= v <= 1 for v in (pm.accuracy, pm.auc, pm.weighted_f1)) and pm.auc > 0.5
+    nb = LM.naive_bayes_titles(spark, sf01).first()
+    assert 0 <= nb.accuracy <= 1 and nb.test_rows > 0
+
+
+def test_tf_idf_matches_sql(spark, odd):
+    from cobble.plans import listings_models as LM
+
+    assert_matches_sql(LM.title_tf_idf(spark, odd), odd, LM.TITLE_TF_IDF_SQL)
