@@ -8,6 +8,8 @@ category indexes and scaling are fitted on training rows only.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.tuning import CrossValidator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -114,3 +116,37 @@ SELECT n, CASE WHEN n >= 2 AND vx > 0 THEN slope END AS slope, CASE WHEN n >= 2
        CASE WHEN n >= 2 AND vx > 0 THEN sqrt((SELECT sum((y - intercept - slope * x) ^ 2) FROM c) / n) END AS rmse
 FROM f
 """
+
+
+# Candidate (regularization, elastic-net mix) pairs for the tuned fare model.
+FARE_GRID = ((0.0, 0.0), (0.1, 0.0), (0.1, 0.5), (1.0, 0.5))
+
+
+def fare_tuned_regression(spark: SparkSession, base: str, grid_points: tuple = FARE_GRID,
+                          folds: int = 3) -> DataFrame:
+    """Cross-validated choice of the regularization of the fare regression.
+
+    Training trips get a fold from a seeded hash of trip_id, so folds do not
+    depend on layout; every fold refits the whole pipeline (indexes, scaling,
+    model) on its own training part. One row per grid point: its mean RMSE
+    over the folds and whether it was chosen; the chosen point also carries
+    the RMSE of the model refitted on all training trips, on the test trips.
+    """
+    train, test = _prepared(spark, base)
+    fold = F.pmod(F.conv(F.substring(F.md5(F.concat(F.lit("7:"), F.col("trip_id").cast("string"))), 1, 8), 16, 10)
+                  .cast("long"), F.lit(folds)).cast("int")
+    train = train.withColumn("fold", fold).persist()
+    lr = LinearRegression(featuresCol="features", labelCol=LABEL)
+    pipeline = Pipeline(stages=[*feature_pipeline(CATEGORICAL, NUMERIC).getStages(), lr])
+    grid = [{lr.regParam: float(r), lr.elasticNetParam: float(m)} for r, m in grid_points]
+    evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
+    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
+                        numFolds=folds, parallelism=2)
+    fitted = cv.fit(train)
+    best = min(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
+    test_rmse = evaluator.evaluate(fitted.bestModel.transform(test))
+    rows = [(float(g[lr.regParam]), float(g[lr.elasticNetParam]), float(fitted.avgMetrics[i]), i == best,
+             float(test_rmse) if i == best else None) for i, g in enumerate(grid)]
+    train.unpersist()
+    return spark.createDataFrame(rows, "reg_param double, elastic_net double, cv_rmse double, best boolean, "
+                                       "test_rmse double")

@@ -43,3 +43,11 @@ def test_fare_regression_laws(spark, sf01):
     train, test = M._prepared(spark, sf01)
     assert out["train"].rows == train.count() and out["test"].rows == test.count()
     assert out["test"].r2 > 0.5 and out["train"].rmse >= 0
+
+
+def test_tuned_regression_picks_lowest_cv_error(spark, odd):
+    rows = M.fare_tuned_regression(spark, odd, grid_points=((0.0, 0.0), (1.0, 0.5)), folds=2).collect()
+    best = [r for r in rows if r.best]
+    assert len(best) == 1 and best[0].cv_rmse == min(r.cv_rmse for r in rows)
+    assert best[0].test_rmse is not None and best[0].test_rmse >= 0
+    assert all(r.test_rmse is None for r in rows if not r.best)
