@@ -31,13 +31,18 @@ def poisson_copies(df: DataFrame, key, fraction: float, seed, copy: str = "copy"
     """Each row repeated k times, k Poisson with mean ``fraction``.
 
     k is the smallest value with F(k) > u, u the seeded hash unit of the key,
-    so a row's copy count is fixed by its key. The CDF is a short literal array
+    so a row's copy count is fixed by its key. The CDF is a short literal table
     (its length depends only on ``fraction``); rows with k = 0 vanish.
     """
-    cdf = F.array(*[F.lit(v) for v in poisson_cdf(fraction)])
-    u = hash_unit(seed, key)
-    k = F.size(F.filter(cdf, lambda v: v <= u))
-    with_k = df.withColumn("_k", k)
+    cdf = poisson_cdf(fraction)
+    u = F.col("_u")
+    # The smallest k with F(k) > u, as one CASE expression over the short
+    # CDF table, so it stays in generated code.
+    k = F.when(u < F.lit(cdf[0]), F.lit(0))
+    for i, bound in enumerate(cdf[1:], start=1):
+        k = k.when(u < F.lit(bound), F.lit(i))
+    k = k.otherwise(F.lit(len(cdf)))
+    with_k = df.withColumn("_u", hash_unit(seed, key)).withColumn("_k", k).drop("_u")
     return (with_k.filter(F.col("_k") > 0)
             .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("_k"))))
             .drop("_k"))
