@@ -70,18 +70,27 @@ def fare_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
     return model.transform(test).select("trip_id", vector_to_array("features").alias("features"))
 
 
-def fare_ensemble_regression(spark: SparkSession, base: str, kind: str = "forest") -> DataFrame:
-    """Tree-ensemble regression (``forest`` or ``boosted``, 20 trees, depth 5,
-    seed 42) on the fare features; RMSE and R squared on both splits."""
-    train, test = _prepared(spark, base)
-    train = train.persist()
+def fit_fare_ensemble(train: DataFrame, kind: str = "forest"):
+    """Fit the fare features and a tree ensemble (20 trees, depth 5, seed 42).
+
+    A forest predicts averages of training labels, so its predictions stay in
+    the training label range; boosted trees add corrections and need not.
+    """
     if kind == "forest":
         est = RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=20, maxDepth=5, seed=42)
     elif kind == "boosted":
         est = GBTRegressor(featuresCol="features", labelCol=LABEL, maxIter=20, maxDepth=5, seed=42)
     else:
         raise ValueError(f"unknown ensemble kind {kind!r}")
-    model = Pipeline(stages=[*feature_pipeline(CATEGORICAL, NUMERIC).getStages(), est]).fit(train)
+    return Pipeline(stages=[*feature_pipeline(CATEGORICAL, NUMERIC).getStages(), est]).fit(train)
+
+
+def fare_ensemble_regression(spark: SparkSession, base: str, kind: str = "forest") -> DataFrame:
+    """Tree-ensemble regression (``forest`` or ``boosted``, 20 trees, depth 5,
+    seed 42) on the fare features; RMSE and R squared on both splits."""
+    train, test = _prepared(spark, base)
+    train = train.persist()
+    model = fit_fare_ensemble(train, kind)
     out = _two_split_report(model, train, test)
     train.unpersist()
     return out

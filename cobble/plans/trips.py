@@ -69,9 +69,15 @@ WHERE total_amount > 0 AND total_amount < 5000 AND trip_distance > 0 AND trip_di
 # ---------------------------------------------------------------- reports
 
 def trips_per_day(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct trips per pickup calendar date, all dates included."""
-    return (trips(spark, base).groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date"))
-            .agg(F.count_distinct("trip_id").alias("trips")))
+    """Distinct trips per pickup calendar date, all dates included.
+
+    Written as SQL over the trips DataFrame, grouping by a select alias; it
+    plans to the same partial aggregate, shuffle and final aggregate as the
+    DataFrame spelling.
+    """
+    return spark.sql("""
+        SELECT to_date(tpep_pickup_datetime) AS pickup_date, count(DISTINCT trip_id) AS trips
+        FROM {t} GROUP BY pickup_date""", t=trips(spark, base))
 
 
 TRIPS_PER_DAY_SQL = """

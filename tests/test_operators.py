@@ -99,3 +99,35 @@ def test_user_functions_equal_native_twins(spark, odd):
                              lambda s: (s[0], s[1], s[0] / s[1]), "total double, n long, mean double")
     native_agg = nums.groupBy("k").agg(F.sum("v"), F.count("*"), F.avg("v"))
     assert sorted(rows_of(agg)) == sorted(rows_of(native_agg))
+
+
+def test_libsvm_reader_equals_line_parser(spark, odd, tmp_path):
+    from pyspark.ml.functions import vector_to_array
+
+    from cobble.plans.sparse_vectors import libsvm_parse
+    from cobble.sources.files import read_libsvm
+
+    lines = spark.read.parquet(f"{odd}/sparse_lines.parquet")
+    lines.write.text(str(tmp_path / "svm"))
+    read = read_libsvm(spark, str(tmp_path / "svm"), 500).select("label", vector_to_array("features").alias("d"))
+    parsed = libsvm_parse(spark, odd)
+    dense = [(r.label, tuple(r.d)) for r in read.collect()]
+    expected = []
+    for r in parsed.collect():
+        d = [0.0] * 500
+        for i, v in zip(r.indices, r["values"]):
+            d[i] = v
+        expected.append((r.label, tuple(d)))
+    assert sorted(dense) == sorted(expected)
+
+
+def test_text_and_json_sinks_round_trip(spark, tmp_path):
+    from cobble.sources.files import read_json_lines, read_text_lines, write_json_lines, write_text_lines
+
+    # Made-up rows with a NULL, non-ASCII text and a quote.
+    df = spark.createDataFrame([("a", 1), (None, 2), ('é "q"', None)], "s string, n long")
+    write_json_lines(df, str(tmp_path / "j"))
+    assert sorted(rows_of(read_json_lines(spark, str(tmp_path / "j"), "s string, n long")), key=repr) == \
+        sorted(rows_of(df), key=repr)
+    write_text_lines(df.select("s").na.fill(""), str(tmp_path / "t"))
+    assert read_text_lines(spark, str(tmp_path / "t")).count() == 3
