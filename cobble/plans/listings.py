@@ -290,3 +290,39 @@ def listings_csv_ingest(spark: SparkSession, base: str, out: str | None = None)
     return back.select(F.col("product_id").cast("long").alias("product_id"), "title", "average_star", "quantity",
                        "trade_amount", "wished_count",
                        F.col("crawled_at").cast("timestamp_ntz").alias("crawled_at"))
+
+
+def listings_recrawl_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Products crawled more than once: parsed sales and wishes at the first
+    and the latest crawl, and their growth in between.
+
+    One aggregation keeps the earliest and the latest crawl of each product as
+    ``min``/``max`` of a struct led by the crawl time, so a product crawled
+    many times is reduced inside each task before the shuffle.
+    """
+    raw = read_table(spark, base, "listings")
+    snap = F.struct("crawled_at", leading_count("trade_amount").alias("sales"),
+                    lenient_int("wished_count").alias("wished_count"))
+    per = raw.groupBy("product_id").agg(F.min(snap).alias("f"), F.max(snap).alias("l"),
+                                        F.count_distinct("crawled_at").alias("crawls"))
+    return per.filter(F.col("crawls") >= 2).select(
+        "product_id", F.col("crawls").cast("long"), F.col("f.crawled_at").alias("first_crawled_at"),
+        F.col("l.crawled_at").alias("last_crawled_at"), F.col("f.sales").alias("first_sales"),
+        F.col("l.sales").alias("last_sales"), (F.col("l.sales") - F.col("f.sales")).alias("sales_growth"),
+        (F.col("l.wished_count") - F.col("f.wished_count")).alias("wished_growth"))
+
+
+LISTINGS_RECRAWL_GROWTH_SQL = """
+WITH p AS (SELECT product_id, crawled_at,
+                  coalesce(TRY_CAST(regexp_extract(replace(trade_amount, ',', ''), '([0-9]+)', 1) AS BIGINT), 0) AS sales,
+                  CASE WHEN regexp_full_match(trim(wished_count), '[+-]?[0-9]+') THEN TRY_CAST(trim(wished_count) AS INTEGER) END
+                    AS wished_count
+           FROM listings),
+f AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY crawled_at) = 1),
+l AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY crawled_at DESC) = 1),
+c AS (SELECT product_id, count(DISTINCT crawled_at) AS crawls FROM p GROUP BY 1)
+SELECT c.product_id, c.crawls, f.crawled_at AS first_crawled_at, l.crawled_at AS last_crawled_at,
+       f.sales AS first_sales, l.sales AS last_sales, l.sales - f.sales AS sales_growth,
+       l.wished_count - f.wished_count AS wished_growth
+FROM c JOIN f USING (product_id) JOIN l USING (product_id) WHERE c.crawls >= 2
+"""

@@ -257,3 +257,45 @@ def trips_avro_round_trip(spark: SparkSession, base: str, out: str | None = None
     path = out or run_folder(spark, "trips_avro_round_trip")
     write_avro(trips(spark, base), path)
     return read_avro(spark, path)
+
+
+def trips_hourly_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per weekday and pickup hour over the cleaned trips: trips, mean total
+    amount and mean distance (the demand profile behind the fare features)."""
+    clean = clean_trip_rows(trips(spark, base))
+    return clean.groupBy("day_of_week", "pickup_time").agg(
+        F.count("*").alias("trips"), F.avg("total_amount").alias("mean_total_amount"),
+        F.avg("trip_distance").alias("mean_trip_distance"))
+
+
+TRIPS_HOURLY_PROFILE_SQL = f"""
+SELECT day_of_week, pickup_time, count(*) AS trips, avg(total_amount) AS mean_total_amount,
+       avg(trip_distance) AS mean_trip_distance
+FROM ({TRIPS_CLEAN_FEATURES_SQL}) GROUP BY 1, 2
+"""
+
+
+def trips_zone_set_ops(spark: SparkSession, base: str) -> DataFrame:
+    """Zones by role: where trips both start and end, only start, or only end.
+
+    Built from set operations on the distinct pickup and dropoff zones:
+    intersection for 'both' and duplicate-keeping, NULL-safe subtraction for
+    the one-sided zones; the union of the three covers every zone once.
+    """
+    from cobble.operators.setops import intersect_distinct, subtract_rows, union_all
+
+    t = trips(spark, base)
+    pick = t.select(F.col("pu_location_id").alias("zone")).distinct()
+    drop = t.select(F.col("do_location_id").alias("zone")).distinct()
+    both = intersect_distinct(pick, drop).withColumn("role", F.lit("both"))
+    only_pick = subtract_rows(pick, drop).withColumn("role", F.lit("pickup_only"))
+    only_drop = subtract_rows(drop, pick).withColumn("role", F.lit("dropoff_only"))
+    return union_all(union_all(both, only_pick), only_drop)
+
+
+TRIPS_ZONE_SET_OPS_SQL = """
+WITH p AS (SELECT DISTINCT pu_location_id AS zone FROM trips), d AS (SELECT DISTINCT do_location_id AS zone FROM trips)
+SELECT zone, 'both' AS role FROM (SELECT zone FROM p INTERSECT SELECT zone FROM d)
+UNION ALL SELECT zone, 'pickup_only' FROM (SELECT zone FROM p EXCEPT SELECT zone FROM d)
+UNION ALL SELECT zone, 'dropoff_only' FROM (SELECT zone FROM d EXCEPT SELECT zone FROM p)
+"""

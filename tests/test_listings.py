@@ -65,3 +65,9 @@ def test_tf_idf_matches_sql(spark, odd):
     from cobble.plans import listings_models as LM
 
     assert_matches_sql(LM.title_tf_idf(spark, odd), odd, LM.TITLE_TF_IDF_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_recrawl_growth_matches_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(L.listings_recrawl_growth(spark, base), base, L.LISTINGS_RECRAWL_GROWTH_SQL)

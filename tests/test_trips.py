@@ -62,3 +62,12 @@ def test_round_trips_keep_rows(spark, odd, job):
     back = job(spark, odd)
     assert back.schema.simpleString() == T.trips(spark, odd).schema.simpleString()
     assert sorted(rows_of(back), key=repr) == sorted(rows_of(T.trips(spark, odd)), key=repr)
+
+
+@pytest.mark.parametrize("job,sql", [(T.trips_hourly_profile, T.TRIPS_HOURLY_PROFILE_SQL),
+                                     (T.trips_zone_set_ops, T.TRIPS_ZONE_SET_OPS_SQL)],
+                         ids=["trips_hourly_profile", "trips_zone_set_ops"])
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_added_jobs_match_sql(spark, request, which, job, sql):
+    base = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, base), base, sql)
