@@ -35,7 +35,7 @@ def keyword_category(title, rules=CATEGORY_RULES, default: str = DEFAULT_CATEGOR
             hit = lowered.contains(w.lower())
             cond = hit if cond is None else (cond | hit)
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return F.coalesce(expr.otherwise(None), F.lit(default)) if expr is not None else F.lit(default)
+    return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
 
 
 def display_label(rank, title, width: int = 50) -> Column:

@@ -15,7 +15,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobble.functions.hashing import hash_prefix_below
+from cobble.functions.hashing import bound_for_fraction, hash_prefix_below
 from cobble.models.features import feature_pipeline, save_model
 from cobble.models.metrics import regression_summary
 from cobble.plans.trips import clean_trip_rows, trips
@@ -24,8 +24,8 @@ from cobble.session import run_folder
 CATEGORICAL = ["pickup_location_id", "dropoff_location_id", "day_of_week"]
 NUMERIC = ["passenger_count", "trip_distance", "pickup_time"]
 LABEL = "total_amount"
-# Split rule of the fare models: seed and the hex bound for 80% training.
-SPLIT_SEED, TRAIN_BOUND = 1, "cccd"
+# Split rule of the fare models: seed 1, 80% of trips train (hash prefixes below 'cccd').
+SPLIT_SEED, TRAIN_BOUND = 1, bound_for_fraction(0.8)
 
 
 def split_trips(clean: DataFrame) -> tuple[DataFrame, DataFrame]:

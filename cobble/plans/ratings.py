@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cobble.operators.dedup import latest_per_key
 from cobble.operators.folds import doubling_fold, ordered_list
-from cobble.operators.ranking import top_k_per_group
 from cobble.plans.listings import cleaned
 from cobble.session import run_folder
 from cobble.sources.tables import read_table

@@ -13,7 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobble.functions.hashing import hash_prefix_below
+from cobble.functions.hashing import bound_for_fraction, hash_prefix_below
 from cobble.models.metrics import roc_auc
 from cobble.sources.tables import read_table
 
@@ -60,7 +60,8 @@ def sparse_elastic_net(spark: SparkSession, base: str, reg: float = 0.3, mix: fl
     """Elastic-net logistic regression on a 70/30 split keyed by the line text;
     held-out AUC and the number of non-zero weights."""
     rows = dense_features(parse_libsvm_lines(read_table(spark, base, "sparse_lines")))
-    rows = rows.withColumn("train", hash_prefix_below(42, "value", "b333")).persist()
+    # 70% of lines train: hash prefixes below 'b333'; equal lines share a side.
+    rows = rows.withColumn("train", hash_prefix_below(42, "value", bound_for_fraction(0.7))).persist()
     train, test = rows.filter("train"), rows.filter(~F.col("train"))
     model = LogisticRegression(maxIter=iterations, regParam=reg, elasticNetParam=mix).fit(train)
     scored = model.transform(test)

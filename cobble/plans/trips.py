@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobble.functions.hashing import bound_for_fraction
 from cobble.operators.dedup import one_per_key
 from cobble.operators.sampling import keyed_sample, keyed_split, poisson_copies
 from cobble.operators.stats import approx_quantiles, bucket_skew_profile
 from cobble.session import run_folder
-from cobble.sources.files import read_avro, read_csv, write_avro, write_csv
+from cobble.sources.files import read_avro, write_avro
 from cobble.sources.tables import read_table
 
 TRIP_SCHEMA = ("trip_id long, vendor_id int, tpep_pickup_datetime timestamp_ntz, "
@@ -215,10 +216,11 @@ def trips_sample_with_replacement(spark: SparkSession, base: str, fraction: floa
     return poisson_copies(d, "trip_id", fraction, seed).select("trip_id", F.col("copy").cast("int"), "total_amount")
 
 
-def trips_train_test_split(spark: SparkSession, base: str, seed: int = 1, bound: str = "cccd") -> DataFrame:
-    """Every distinct trip labelled 'train' (80%) or 'test' by a seeded hash."""
+def trips_train_test_split(spark: SparkSession, base: str, seed: int = 1, fraction: float = 0.8) -> DataFrame:
+    """Every distinct trip labelled 'train' (``fraction``; 0.8 means hash
+    prefixes below 'cccd') or 'test' by a seeded hash of trip_id."""
     ids = trips(spark, base).select("trip_id").distinct()
-    return keyed_split(ids, "trip_id", seed, bound)
+    return keyed_split(ids, "trip_id", seed, bound_for_fraction(fraction))
 
 
 TRIPS_TRAIN_TEST_SPLIT_SQL = """

@@ -131,3 +131,39 @@ def test_text_and_json_sinks_round_trip(spark, tmp_path):
         sorted(rows_of(df), key=repr)
     write_text_lines(df.select("s").na.fill(""), str(tmp_path / "t"))
     assert read_text_lines(spark, str(tmp_path / "t")).count() == 3
+
+
+def test_doubling_fold_with_a_hot_group(spark):
+    import datetime as dt
+    import math
+
+    from cobble.operators.folds import doubling_fold
+
+    # Made-up rows: user 1 holds a third of all rows, spread over many days
+    # with same-second ties; the other users have a few rows each.
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(1, i, float(1 + i % 5), t0 + dt.timedelta(hours=7 * (i // 3))) for i in range(600)]
+    rows += [(u, i, float(1 + (u + i) % 5), t0 + dt.timedelta(days=i)) for u in range(2, 302) for i in range(4)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double, rated_at timestamp_ntz")
+    got = {r.user_id: (r.n, r.value) for r in
+           doubling_fold(df.repartition(7), "user_id", ["rated_at", "item_id"], "rating", F.to_date("rated_at")).collect()}
+    by_user = {}
+    for u, i, r, t in rows:
+        by_user.setdefault(u, []).append((t, i, r))
+    for u, seq in by_user.items():
+        acc = 0.0
+        for _, _, r in sorted(seq):
+            acc = 2 * acc + r
+        n, value = got[u]
+        assert n == len(seq)
+        assert (math.isinf(acc) and math.isinf(value)) or math.isclose(value, acc, rel_tol=1e-12)
+
+
+def test_latest_per_key_collapses_copies_of_a_hot_key(spark):
+    from cobble.operators.dedup import latest_per_key
+
+    # Made-up rows: key 1 has a third of all rows, most of them exact copies.
+    rows = [(1, 5, "old")] * 200 + [(1, 9, "new")] * 100 + [(k, k, f"v{k}") for k in range(2, 602)]
+    df = spark.createDataFrame(rows, "k long, t long, v string").repartition(9)
+    got = {r.k: (r.t, r.v) for r in latest_per_key(df, ["k"], "t", ["v"]).collect()}
+    assert got[1] == (9, "new") and len(got) == 601
