@@ -22,6 +22,7 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def test_candy_rules_on_built_rows(spark, tmp_path):
+    # Made-up lines for the test, several deliberately malformed.
     rows = ["State,Color,Count", "MA,Teal,42", " ma , Teal ,8", "MA,Teal,NA", "", "MA,Teal",
             "MA,Teal,1,2", "MA,Teal,42", ",Teal,3", "MA,Teal, 7 "]
     spark.createDataFrame([(r,) for r in rows], "value string").write.parquet(str(tmp_path / "candy_lines.parquet"))
