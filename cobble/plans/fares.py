@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,12 +71,16 @@ def fare_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fit_fare_ensemble(train: DataFrame, kind: str = "forest"):
-    """Fit the fare features and a tree ensemble (20 trees, depth 5, seed 42).
+    """Fit the fare features and a tree model (depth 5, seed 42): ``forest``
+    (20 trees), ``boosted`` (20 rounds) or a single regression ``tree``.
 
-    A forest predicts averages of training labels, so its predictions stay in
-    the training label range; boosted trees add corrections and need not.
+    A forest or a tree predicts averages of training labels, so its
+    predictions stay in the training label range; boosted trees add
+    corrections and need not.
     """
-    if kind == "forest":
+    if kind == "tree":
+        est = DecisionTreeRegressor(featuresCol="features", labelCol=LABEL, maxDepth=5, seed=42)
+    elif kind == "forest":
         est = RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=20, maxDepth=5, seed=42)
     elif kind == "boosted":
         est = GBTRegressor(featuresCol="features", labelCol=LABEL, maxIter=20, maxDepth=5, seed=42)

@@ -71,3 +71,16 @@ def test_tf_idf_matches_sql(spark, odd):
 def test_recrawl_growth_matches_sql(spark, request, which):
     base = request.getfixturevalue(which)
     assert_matches_sql(L.listings_recrawl_growth(spark, base), base, L.LISTINGS_RECRAWL_GROWTH_SQL)
+
+
+def test_word_vectors_cover_frequent_words(spark, odd):
+    import math
+    from collections import Counter
+
+    from cobble.plans import listings_models as LM
+
+    rows = LM.title_word_vectors(spark, odd).collect()
+    titles = [r.title for r in L.cleaned(spark, odd).select("title").collect() if r.title is not None]
+    counts = Counter(w for t in titles for w in t.lower().split())
+    assert {r.word: r["count"] for r in rows} == {w: c for w, c in counts.items() if c >= 2}
+    assert all(len(r.vector) == 32 and all(math.isfinite(x) for x in r.vector) for r in rows)

@@ -75,3 +75,10 @@ def test_ensemble_laws(spark, odd):
         assert out["test"].rmse >= 0 and out["test"].r2 <= 1
     preds = [r.prediction for r in M.fit_fare_ensemble(train).transform(test).select("prediction").collect()]
     assert all(lo - 1e-9 <= p <= hi + 1e-9 for p in preds)
+
+
+def test_single_tree_predictions_stay_in_label_range(spark, odd):
+    train, test = M._prepared(spark, odd)
+    lo, hi = train.agg({"total_amount": "min"}).first()[0], train.agg({"total_amount": "max"}).first()[0]
+    preds = [r.prediction for r in M.fit_fare_ensemble(train, "tree").transform(test).select("prediction").collect()]
+    assert preds and all(lo - 1e-9 <= p <= hi + 1e-9 for p in preds)
