@@ -43,3 +43,16 @@ def ascii_digits_long(c) -> Column:
     """A long when the trimmed text is one or more ASCII digits, else NULL."""
     t = F.trim(_col(c))
     return F.when(t.rlike("^[0-9]+$"), t.try_cast("long"))
+
+
+def percent_half_up(count: str, total: int, digits: int = 2) -> Column:
+    """100 * count / total rounded half up to ``digits`` decimals, exactly.
+
+    Computed with integral division, (2 * 10^(digits+2) * count + total)
+    div (2 * total), so no floating-point step can push a value across a
+    rounding boundary however large the counts grow.
+    """
+    scale = 10 ** digits
+    num = F.col(count).cast("long") * F.lit(2 * 100 * scale) + F.lit(int(total))
+    quotient = F.call_function("div", num, F.lit(2 * int(total)))
+    return quotient / F.lit(float(scale))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobble.functions.parsing import ascii_digits_long
+from cobble.functions.parsing import ascii_digits_long, percent_half_up
 from cobble.operators.ranking import global_row_number
 from cobble.session import run_folder
 from cobble.sources.files import read_text_lines, write_json_lines
@@ -109,8 +109,7 @@ def student_country_counts(spark: SparkSession, base: str) -> DataFrame:
             .select(country.alias("country")).filter(F.col("country") != ""))
     counts = kept.groupBy("country").agg(F.count("*").alias("students"))
     total = counts.agg(F.sum("students")).first()[0] or 0
-    t = F.lit(int(total)).cast("long")
-    share = (F.floor((F.col("students") * 20000 + t) / (t * 2)).cast("long") / F.lit(100.0))
+    share = percent_half_up("students", total)
     ranked = global_row_number(counts, [F.col("students").desc(), F.col("country").asc()], name="rank")
     return ranked.select("country", "students", share.alias("share_pct"), F.col("rank").cast("int"))
 

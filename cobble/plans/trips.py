@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobble.functions.hashing import bound_for_fraction
+from cobble.functions.parsing import percent_half_up
 from cobble.operators.dedup import one_per_key
 from cobble.operators.sampling import keyed_sample, keyed_split, poisson_copies
 from cobble.operators.stats import approx_quantiles, bucket_skew_profile
@@ -92,8 +93,7 @@ def trips_zone_share(spark: SparkSession, base: str) -> DataFrame:
     counts = (trips(spark, base).groupBy("pu_location_id")
               .agg(F.count_distinct("trip_id").alias("trips")))
     total = counts.agg(F.sum("trips")).first()[0] or 0
-    t = F.lit(int(total)).cast("long")
-    share = F.floor((F.col("trips") * 20000 + t) / (t * 2)).cast("long") / F.lit(100.0)
+    share = percent_half_up("trips", total)
     return counts.select("pu_location_id", "trips", share.alias("share_pct"))
 
 

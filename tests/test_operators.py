@@ -167,3 +167,18 @@ def test_latest_per_key_collapses_copies_of_a_hot_key(spark):
     df = spark.createDataFrame(rows, "k long, t long, v string").repartition(9)
     got = {r.k: (r.t, r.v) for r in latest_per_key(df, ["k"], "t", ["v"]).collect()}
     assert got[1] == (9, "new") and len(got) == 601
+
+
+def test_percent_half_up_is_exact(spark):
+    from fractions import Fraction
+
+    from cobble.functions.parsing import percent_half_up
+
+    total = 3 * 10 ** 12 + 7
+    counts = [1, 2, 5, 125, 10 ** 12, 10 ** 12 + 1, 1234567891011, total]
+    df = spark.createDataFrame([(c,) for c in counts], "c long")
+    got = [r.p for r in df.select(percent_half_up("c", total).alias("p")).collect()]
+    for c, p in zip(counts, got):
+        exact = Fraction(100 * c, total)
+        expected = int(exact * 100 + Fraction(1, 2)) / 100
+        assert p == expected
