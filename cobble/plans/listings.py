@@ -25,22 +25,33 @@ RAW_MEASURES = ["title", "average_star", "quantity", "trade_amount", "wished_cou
 CLEAN_COLUMNS = ["product_id", "title", "average_star", "quantity", "sales", "wished_count", "crawled_at"]
 
 
-def clean_listings(raw: DataFrame) -> DataFrame:
+# Each cleaned measure: the crawled text column it comes from and how it is read.
+MEASURES = {
+    "title": ("title", lambda c: F.col(c)),
+    "average_star": ("average_star", lenient_double),
+    "quantity": ("quantity", lenient_int),
+    "sales": ("trade_amount", leading_count),
+    "wished_count": ("wished_count", lenient_int),
+}
+
+
+def clean_listings(raw: DataFrame, measures: list[str] | None = None) -> DataFrame:
     """One typed row per product from its latest crawl.
 
     sales: commas dropped, first ASCII digit run, else 0. average_star: trimmed
     decimal text, else NULL. quantity and wished_count: trimmed whole numbers,
-    else NULL. The title is kept as crawled.
+    else NULL. The title is kept as crawled. ``measures`` limits the output to
+    the measures a report uses, so the scan reads only their text columns
+    (titles are the widest column and many reports never need them).
     """
-    latest = latest_per_key(raw, ["product_id"], "crawled_at", RAW_MEASURES)
-    return latest.select(
-        "product_id", "title", lenient_double("average_star").alias("average_star"),
-        lenient_int("quantity").alias("quantity"), leading_count("trade_amount").alias("sales"),
-        lenient_int("wished_count").alias("wished_count"), "crawled_at")
+    measures = list(MEASURES) if measures is None else measures
+    source = [MEASURES[m][0] for m in measures]
+    latest = latest_per_key(raw, ["product_id"], "crawled_at", source)
+    return latest.select("product_id", *[MEASURES[m][1](MEASURES[m][0]).alias(m) for m in measures], "crawled_at")
 
 
-def cleaned(spark: SparkSession, base: str) -> DataFrame:
-    return clean_listings(read_table(spark, base, "listings"))
+def cleaned(spark: SparkSession, base: str, measures: list[str] | None = None) -> DataFrame:
+    return clean_listings(read_table(spark, base, "listings"), measures)
 
 
 def listings_clean(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -76,7 +87,7 @@ def categorize(clean: DataFrame, rules=CATEGORY_RULES, default: str = DEFAULT_CA
 
 def listings_categorize(spark: SparkSession, base: str) -> DataFrame:
     """Each product with its title and keyword category."""
-    return categorize(cleaned(spark, base)).select("product_id", "title", "category")
+    return categorize(cleaned(spark, base, ["title"])).select("product_id", "title", "category")
 
 
 def _category_case_sql(rules=CATEGORY_RULES, default=DEFAULT_CATEGORY) -> str:
@@ -94,7 +105,7 @@ LISTINGS_CATEGORIZE_SQL = f"WITH {_CATEGORIZED_SQL} SELECT product_id, title, ca
 
 def listings_category_report(spark: SparkSession, base: str) -> DataFrame:
     """Per category: products, total sales, mean positive rating, total wishes."""
-    cat = categorize(cleaned(spark, base))
+    cat = categorize(cleaned(spark, base, ["title", "average_star", "sales", "wished_count"]))
     return cat.groupBy("category").agg(
         F.count("*").alias("products"), F.sum("sales").cast("long").alias("total_sales"),
         F.avg(F.when(F.col("average_star") > 0, F.col("average_star"))).alias("mean_positive_rating"),
@@ -110,7 +121,7 @@ FROM cat GROUP BY 1"""
 
 def listings_unrated_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Per category: products, those rated exactly 0 (not yet reviewed), share."""
-    cat = categorize(cleaned(spark, base))
+    cat = categorize(cleaned(spark, base, ["title", "average_star"]))
     out = cat.groupBy("category").agg(F.count("*").alias("products"),
                                       F.count_if(F.col("average_star") == 0.0).alias("unrated"))
     return out.withColumn("unrated_share", F.col("unrated") / F.col("products"))
@@ -130,7 +141,8 @@ def _ranked(clean: DataFrame, order, k: int, columns: list[str]) -> DataFrame:
 def listings_top_sold(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Ten best sellers, ties broken by wishes then id, with display labels."""
     order = [F.col("sales").desc(), F.col("wished_count").desc_nulls_last(), F.col("product_id").asc()]
-    return _ranked(cleaned(spark, base), order, k, ["product_id", "title", "sales", "wished_count"])
+    return _ranked(cleaned(spark, base, ["title", "sales", "wished_count"]), order, k,
+                   ["product_id", "title", "sales", "wished_count"])
 
 
 LISTINGS_TOP_SOLD_SQL = f"""WITH {_LATEST_SQL},
@@ -143,7 +155,8 @@ FROM r WHERE rank <= 10"""
 def listings_top_wished(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Ten most wished-for products with display labels."""
     order = [F.col("wished_count").desc_nulls_last(), F.col("product_id").asc()]
-    return _ranked(cleaned(spark, base), order, k, ["product_id", "title", "wished_count", "sales"])
+    return _ranked(cleaned(spark, base, ["title", "sales", "wished_count"]), order, k,
+                   ["product_id", "title", "wished_count", "sales"])
 
 
 LISTINGS_TOP_WISHED_SQL = f"""WITH {_LATEST_SQL},
@@ -155,7 +168,8 @@ FROM r WHERE rank <= 10"""
 
 def listings_describe(spark: SparkSession, base: str) -> DataFrame:
     """Count, mean, sample deviation, minimum and maximum of each measure."""
-    return describe_measures(cleaned(spark, base), ["average_star", "sales", "wished_count", "quantity"])
+    measures = ["average_star", "sales", "wished_count", "quantity"]
+    return describe_measures(cleaned(spark, base, measures), measures)
 
 
 LISTINGS_DESCRIBE_SQL = f"WITH {_LATEST_SQL} " + " UNION ALL ".join(
@@ -166,7 +180,7 @@ LISTINGS_DESCRIBE_SQL = f"WITH {_LATEST_SQL} " + " UNION ALL ".join(
 
 
 def _selling(spark: SparkSession, base: str, min_sales: int = 100) -> DataFrame:
-    clean = cleaned(spark, base)
+    clean = cleaned(spark, base, ["average_star", "sales"])
     return clean.filter((F.col("sales") >= min_sales) & (F.col("average_star") > 0))
 
 
@@ -218,7 +232,7 @@ FROM g, v GROUP BY point, gx, n, h"""
 
 def listings_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Pearson correlations of rating, sales and wishes over rated products."""
-    rated = cleaned(spark, base).filter(F.col("average_star") > 0)
+    rated = cleaned(spark, base, ["average_star", "sales", "wished_count"]).filter(F.col("average_star") > 0)
     pairs = [("average_star", "sales"), ("average_star", "wished_count"), ("sales", "wished_count")]
     return pairwise_correlation(rated, pairs)
 
@@ -234,7 +248,7 @@ LISTINGS_CORRELATION_SQL = f"WITH {_LATEST_SQL}, r AS (SELECT * FROM clean WHERE
 def listings_wished_not_sold(spark: SparkSession, base: str, min_wishes: int = 100,
                              max_ratio: float = 0.1) -> DataFrame:
     """Products wished for by many but bought by few (sales / wishes below a ratio)."""
-    clean = cleaned(spark, base).filter(F.col("wished_count") >= min_wishes)
+    clean = cleaned(spark, base, ["title", "sales", "wished_count"]).filter(F.col("wished_count") >= min_wishes)
     ratio = F.col("sales") / F.col("wished_count")
     return (clean.withColumn("ratio", ratio).filter(F.col("ratio") < max_ratio)
             .select("product_id", "title", "sales", "wished_count", "ratio"))
@@ -247,7 +261,7 @@ FROM clean WHERE wished_count >= 100 AND sales / wished_count < 0.1"""
 
 def listings_title_like(spark: SparkSession, base: str, pattern: str = "%Bed") -> DataFrame:
     """Products whose title matches a wildcard pattern (default: ends with 'Bed')."""
-    return cleaned(spark, base).filter(F.col("title").like(pattern)).select("product_id", "title")
+    return cleaned(spark, base, ["title"]).filter(F.col("title").like(pattern)).select("product_id", "title")
 
 
 LISTINGS_TITLE_LIKE_SQL = f"WITH {_LATEST_SQL} SELECT product_id, title FROM clean WHERE title LIKE '%Bed'"
@@ -268,7 +282,7 @@ def label_popular(clean: DataFrame, threshold) -> DataFrame:
 def popularity_label(spark: SparkSession, base: str) -> DataFrame:
     """Each product labelled popular when its sales reach the approximate 75th
     percentile of positive sales. The threshold is one scalar aggregate."""
-    clean = cleaned(spark, base)
+    clean = cleaned(spark, base, ["sales"])
     labelled = label_popular(clean, popularity_threshold(clean))
     return labelled.select("product_id", "sales", "threshold", "is_popular")
 

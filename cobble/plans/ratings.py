@@ -50,7 +50,7 @@ def product_rating_report(spark: SparkSession, base: str) -> DataFrame:
     their mean. Ratings are reduced to one row per item before the join."""
     per_item = current(spark, base).groupBy("item_id").agg(F.count("*").alias("ratings"),
                                                            F.avg("rating").alias("mean_rating"))
-    products = cleaned(spark, base).select("product_id", "title")
+    products = cleaned(spark, base, ["title"]).select("product_id", "title")
     joined = products.join(per_item, products.product_id == per_item.item_id, "left")
     return joined.select("product_id", "title", F.coalesce("ratings", F.lit(0)).cast("long").alias("ratings"),
                          "mean_rating")
@@ -81,7 +81,8 @@ def popular_products_high_ratings(spark: SparkSession, base: str, min_sales: int
     ratings of ``min_rating`` or higher (products without any are left out)."""
     high = (current(spark, base).filter(F.col("rating") >= min_rating)
             .groupBy("item_id").agg(F.count("*").alias("high_ratings")))
-    products = cleaned(spark, base).filter(F.col("sales") >= min_sales).select("product_id", "title", "sales")
+    products = cleaned(spark, base, ["title", "sales"]).filter(F.col("sales") >= min_sales).select(
+        "product_id", "title", "sales")
     return products.join(high, products.product_id == high.item_id).select(
         "product_id", "title", "sales", "high_ratings")
 

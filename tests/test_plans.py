@@ -63,3 +63,15 @@ def test_no_window_without_partitions(spark, sf01):
         for line in plan.splitlines():
             if line.strip().startswith(("+- Window ", "Window ")) and "windowspecdefinition(" in line:
                 assert "windowspecdefinition(specifiedwindowframe" not in line
+
+
+@pytest.mark.parametrize("job,absent", [(listings.listings_rating_reliability, ["title", "quantity", "wished_count"]),
+                                        (listings.popularity_label, ["title", "average_star", "quantity"]),
+                                        (listings.listings_title_like, ["trade_amount", "average_star"])])
+def test_listing_reports_read_only_their_columns(spark, sf01, job, absent):
+    plan = plan_of(job(spark, sf01))
+    for line in plan.splitlines():
+        if "FileScan parquet" in line and "listings.parquet" in line:
+            schema = line[line.index("ReadSchema"):]
+            for col in absent:
+                assert f"{col}:" not in schema, (col, schema)
