@@ -2,36 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobble.operators.ranking import group_positions
 
-def doubling_fold(df: DataFrame, group: str, order: list[str], value: str, chunk) -> DataFrame:
+
+def doubling_fold(df: DataFrame, group: str, order: list[str], value: str) -> DataFrame:
     """Per group: acc_0 = 0, acc_i = 2 * acc_(i-1) + x_i over rows in ``order``.
 
-    The recurrence is linear, so acc_n = sum of x_i * 2^(rows after i), and
-    folding two consecutive runs A then B gives acc(A) * 2^|B| + acc(B). That
-    lets the work split: rows are cut into chunks by ``chunk`` (a column
-    expression that is non-decreasing in ``order``, such as the day), each chunk
-    is folded on its own, and the per-chunk results are combined with the number
-    of rows in later chunks. No group is ever held whole: the row-level window
-    spans one chunk, and the chunk-level window holds one row per chunk. The
-    result is a double; it becomes +infinity beyond the double range.
+    The recurrence is linear, so acc_n = sum of x_i * 2^(rows after i): each
+    row needs only its position from the end of its group, which
+    ``group_positions`` finds without holding any group in one task, and the
+    sum is an ordinary aggregate that combines inside each task before the
+    shuffle. The result is a double; it becomes +infinity beyond the double
+    range.
     """
-    rows = df.withColumn("_chunk", chunk)
-    # Rows after this one inside its chunk.
-    w_in = Window.partitionBy(group, "_chunk").orderBy(*[F.col(c).desc() for c in order])
-    rows = rows.withColumn("_after", F.row_number().over(w_in) - 1)
+    placed = group_positions(df, group, [F.col(c).desc() for c in order], "_after")
     term = F.when(F.col(value) == 0, F.lit(0.0)).otherwise(
         F.col(value).cast("double") * F.pow(F.lit(2.0), F.col("_after")))
-    chunks = rows.groupBy(group, "_chunk").agg(F.sum(term).alias("_acc"), F.count("*").alias("_len"))
-    # Rows in later chunks of the same group.
-    w_later = (Window.partitionBy(group).orderBy(F.col("_chunk").desc())
-               .rowsBetween(Window.unboundedPreceding, -1))
-    chunks = chunks.withColumn("_later", F.coalesce(F.sum("_len").over(w_later), F.lit(0)))
-    scaled = F.when(F.col("_acc") == 0, F.lit(0.0)).otherwise(
-        F.col("_acc") * F.pow(F.lit(2.0), F.col("_later")))
-    return chunks.groupBy(group).agg(F.sum("_len").cast("long").alias("n"), F.sum(scaled).alias("value"))
+    return placed.groupBy(group).agg(F.count("*").alias("n"), F.sum(term).alias("value"))
 
 
 def ordered_list(df: DataFrame, group: str, order: list[str], item: str) -> DataFrame:

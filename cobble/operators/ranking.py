@@ -66,3 +66,31 @@ def dense_ids(df: DataFrame, key: str, index: str) -> DataFrame:
     ids = df.select(key).distinct()
     numbered = global_row_number(ids, [F.col(key).asc()], name="_n")
     return numbered.select(key, (F.col("_n") - 1).cast("int").alias(index))
+
+
+def group_positions(df: DataFrame, group: str, order: list[Column], name: str = "position",
+                    partitions: int | None = None) -> DataFrame:
+    """Add each row's 0-based position within its ``group`` in ``order``.
+
+    No group is ever held in one task, however large: rows are
+    range-partitioned and sorted by (group, order), which cuts a large group
+    into consecutive runs over several partitions; a monotonically increasing
+    id gives each row its place within its partition. One row per (partition,
+    group) run records the run's size and first id, and a window over those
+    runs (at most one per partition for any group) gives the rows of the group
+    in earlier partitions. Position = earlier rows + place within the run. The
+    ranged rows are checkpointed so every pass reads the same rows. ``order``
+    must be total within a group.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(group).asc_nulls_first(), *order]
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = checkpointed(ranged.withColumn("_rid", F.monotonically_increasing_id()))
+    ranged = ranged.withColumn("_pid", F.shiftright("_rid", 33))
+    runs = ranged.groupBy("_pid", group).agg(F.count("*").alias("_n"), F.min("_rid").alias("_first"))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    placed = ranged.join(runs.select("_pid", group, "_first", "_before"), ["_pid", group])
+    position = F.col("_before") + F.col("_rid") - F.col("_first")
+    return placed.withColumn(name, position.cast("long")).drop("_rid", "_pid", "_first", "_before")

@@ -146,7 +146,7 @@ def test_doubling_fold_with_a_hot_group(spark):
     rows += [(u, i, float(1 + (u + i) % 5), t0 + dt.timedelta(days=i)) for u in range(2, 302) for i in range(4)]
     df = spark.createDataFrame(rows, "user_id long, item_id long, rating double, rated_at timestamp_ntz")
     got = {r.user_id: (r.n, r.value) for r in
-           doubling_fold(df.repartition(7), "user_id", ["rated_at", "item_id"], "rating", F.to_date("rated_at")).collect()}
+           doubling_fold(df.repartition(7), "user_id", ["rated_at", "item_id"], "rating").collect()}
     by_user = {}
     for u, i, r, t in rows:
         by_user.setdefault(u, []).append((t, i, r))
@@ -182,3 +182,17 @@ def test_percent_half_up_is_exact(spark):
         exact = Fraction(100 * c, total)
         expected = int(exact * 100 + Fraction(1, 2)) / 100
         assert p == expected
+
+
+def test_group_positions_split_a_hot_group(spark):
+    from cobble.operators.ranking import group_positions
+
+    # Made-up rows: group 0 holds half of all rows.
+    rows = [(0, i) for i in range(3000)] + [(g, i) for g in range(1, 301) for i in range(10)]
+    df = spark.createDataFrame(rows, "g long, t long").repartition(5)
+    out = group_positions(df, "g", [F.col("t").desc()], "pos", partitions=6)
+    got = {(r.g, r.t): r.pos for r in out.collect()}
+    sizes = {}
+    for g, _ in rows:
+        sizes[g] = sizes.get(g, 0) + 1
+    assert got == {(g, t): sizes[g] - 1 - t for g, t in rows}
