@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobble.operators.dedup import latest_per_key
+from cobble.operators.joins import broadcast_if_small
 from cobble.operators.folds import doubling_fold, ordered_list
 from cobble.plans.listings import cleaned
 from cobble.session import run_folder
@@ -66,9 +67,19 @@ FROM listed LEFT JOIN per_item ON product_id = item_id"""
 
 
 def ratings_orphans(spark: SparkSession, base: str) -> DataFrame:
-    """Current ratings of items that appear in no listing crawl."""
-    ids = read_table(spark, base, "listings").select(F.col("product_id").alias("item_id")).distinct()
-    return current(spark, base).join(ids, "item_id", "left_anti").select(*CURRENT_COLUMNS)
+    """Current ratings of items that appear in no listing crawl.
+
+    The orphan items are found first on one row per item (distinct rated
+    items minus listed products); the ratings are then kept by a semi join
+    with that set. The set is broadcast when counting proves it small, so the
+    ratings need not be shuffled by item (where a popular item would land in
+    one task); a large set joins by shuffle with adaptive skew handling.
+    """
+    raw = read_table(spark, base, "ratings")
+    listed = read_table(spark, base, "listings").select(F.col("product_id").alias("item_id")).distinct()
+    rated = raw.filter(F.col("rating").isNotNull()).select("item_id").distinct()
+    orphans = broadcast_if_small(rated.join(listed, "item_id", "left_anti"))
+    return current_ratings(raw).join(orphans, "item_id", "left_semi").select(*CURRENT_COLUMNS)
 
 
 RATINGS_ORPHANS_SQL = f"""WITH {_CURRENT_SQL}

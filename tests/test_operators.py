@@ -196,3 +196,21 @@ def test_group_positions_split_a_hot_group(spark):
     for g, _ in rows:
         sizes[g] = sizes.get(g, 0) + 1
     assert got == {(g, t): sizes[g] - 1 - t for g, t in rows}
+
+
+def test_broadcast_only_after_a_size_check(spark):
+    from cobble.operators.joins import broadcast_if_small
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 20000).withColumn("k", F.col("id") % 7)
+        small = spark.range(0, 7).withColumnRenamed("id", "k")
+        joined = big.join(broadcast_if_small(small), "k")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan
+        joined = big.join(broadcast_if_small(small, max_rows=3), "k")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        assert joined.count() == 20000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
