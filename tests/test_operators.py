@@ -214,3 +214,12 @@ def test_broadcast_only_after_a_size_check(spark):
         assert joined.count() == 20000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_command_line_runner_writes_a_job_result(spark, odd, tmp_path):
+    from cobble.run import main
+
+    out = str(tmp_path / "report")
+    main(["text_lines:candy_state_totals", odd, "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["state", "total", "lines"] and written.count() > 0
