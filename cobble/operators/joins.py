@@ -11,15 +11,17 @@ from cobble.session import checkpointed
 BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` materialized once, marked for broadcast when it has at most
-    ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, materialize: bool = True) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
     Counting first gives the proof of size; a join with a broadcast side sends
     the small side to every executor and never shuffles the other one, so a
     key holding a large share of the other side costs nothing extra. A larger
     ``df`` is returned unmarked and joins by shuffle, where adaptive execution
-    splits skewed partitions.
+    splits skewed partitions. With ``materialize`` the rows are checkpointed
+    first so the count and the join read them once; pass False when ``df`` is
+    cheap to compute again (for example an aggregate of a checkpointed table).
     """
-    df = checkpointed(df)
+    if materialize:
+        df = checkpointed(df)
     return F.broadcast(df) if df.count() <= max_rows else df
