@@ -37,15 +37,14 @@ def shared_root(spark: SparkSession) -> str:
     the session runs in local mode (tests, a laptop) a fresh folder is made and
     registered; on a cluster a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+        # The setting is fixed once the session starts, so register the folder
+        # as the context's checkpoint folder instead.
         root = tempfile.mkdtemp(prefix="cobble-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
