@@ -30,3 +30,27 @@ def test_candy_rules_on_built_rows(spark, tmp_path):
     assert got == {"MA": (91, 3), "ma": (8, 1)}
     bad = sorted(r.value for r in t.candy_quarantine(spark, str(tmp_path)).collect())
     assert bad == sorted(["MA,Teal,NA", "", "MA,Teal", "MA,Teal,1,2", ",Teal,3"])
+
+
+@pytest.mark.parametrize("table,parse,header", [("candy_lines", t.parse_candy, t.CANDY_HEADER),
+                                                 ("review_lines", t.parse_reviews, t.REVIEW_HEADER)])
+def test_every_line_is_header_valid_or_quarantined(spark, odd, table, parse, header):
+    from pyspark.sql import functions as F
+
+    lines = spark.read.parquet(f"{odd}/{table}.parquet")
+    parsed = parse(lines)
+    headers = lines.filter(F.col("value") == header).count()
+    valid = parsed.filter("valid").count()
+    bad = parsed.filter(~F.col("valid")).count()
+    assert headers + valid + bad == lines.count()
+
+
+def test_review_rules_on_built_rows(spark, tmp_path):
+    # Made-up menu lines for the test, several deliberately malformed.
+    rows = ["id,item,category,reviews,", "1, 덮밥 ,밥류,45,", "2,냉면,면류,18", "3,냉면,면류,x,", "", "4,a,b,5,,",
+            "5,a,b,c,6,", " 6 ,비빔밥,밥류, 7 ,"]
+    spark.createDataFrame([(r,) for r in rows], "value string").write.parquet(str(tmp_path / "review_lines.parquet"))
+    got = sorted(tuple(r) for r in t.review_category_stats(spark, str(tmp_path)).collect())
+    assert got == [("면류", 1, 18, 18.0, 18), ("밥류", 2, 52, 26.0, 45)]
+    initials = sorted(tuple(r) for r in t.review_items_by_initial(spark, str(tmp_path)).collect())
+    assert initials == [("냉", 1, 1, 18), ("덮", 1, 1, 45), ("비", 1, 1, 7)]
