@@ -43,9 +43,10 @@ def shared_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
         # The setting is fixed once the session starts, so register the folder
-        # as the context's checkpoint folder instead.
-        root = tempfile.mkdtemp(prefix="cobble-")
-    if not sc.getCheckpointDir():
+        # as the context's checkpoint folder instead (later calls find it there).
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cobble-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 

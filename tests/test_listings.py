@@ -84,3 +84,16 @@ def test_word_vectors_cover_frequent_words(spark, odd):
     counts = Counter(w for t in titles for w in t.lower().split())
     assert {r.word: r["count"] for r in rows} == {w: c for w, c in counts.items() if c >= 2}
     assert all(len(r.vector) == 32 and all(math.isfinite(x) for x in r.vector) for r in rows)
+
+
+def test_word_vectors_without_titles(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up listing rows whose titles are all missing.
+    rows = [(1, None, "4.5", "3", "5 sold", "2", dt.datetime(2024, 11, 1))]
+    spark.createDataFrame(rows, "product_id long, title string, average_star string, quantity string, "
+                                "trade_amount string, wished_count string, crawled_at timestamp_ntz") \
+        .write.parquet(str(tmp_path / "listings.parquet"))
+    from cobble.plans import listings_models as LM
+
+    assert LM.title_word_vectors(spark, str(tmp_path)).count() == 0
