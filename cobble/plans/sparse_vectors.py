@@ -100,4 +100,6 @@ def sparse_kmeans(spark: SparkSession, base: str, k: int = 5, seed: int = 1) ->
     out = assigned.groupBy(F.col("prediction").cast("int").alias("cluster")).agg(
         F.count("*").alias("rows"), Summarizer.mean(F.col("features")).alias("c"))
     result = out.select("cluster", "rows", vector_to_array("c").alias("center"))
-    return spark.createDataFrame(result.collect(), result.schema)
+    final = spark.createDataFrame(result.collect(), result.schema)
+    rows.unpersist()
+    return final
