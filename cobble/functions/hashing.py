@@ -43,3 +43,11 @@ def bound_for_fraction(fraction: float, digits: int = 4) -> str:
     """
     n = round(fraction * 16 ** digits)
     return format(n, f"0{digits}x") if n < 16 ** digits else "g" * digits
+
+
+def hash_bucket(seed, keys, buckets: int) -> Column:
+    """A bucket 0..buckets-1 from the first eight hex digits of the seeded hash."""
+    if isinstance(keys, str):
+        keys = [keys]
+    head = F.conv(F.substring(seeded_md5(seed, *keys), 1, 8), 16, 10).cast("long")
+    return F.pmod(head, F.lit(buckets)).cast("int")

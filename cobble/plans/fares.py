@@ -15,7 +15,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearReg
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobble.functions.hashing import bound_for_fraction, hash_prefix_below
+from cobble.functions.hashing import bound_for_fraction, hash_bucket, hash_prefix_below
 from cobble.models.features import feature_pipeline, save_model
 from cobble.models.metrics import regression_summary
 from cobble.plans.trips import clean_trip_rows, trips
@@ -146,9 +146,7 @@ def fare_tuned_regression(spark: SparkSession, base: str, grid_points: tuple = F
     the RMSE of the model refitted on all training trips, on the test trips.
     """
     train, test = _prepared(spark, base)
-    fold = F.pmod(F.conv(F.substring(F.md5(F.concat(F.lit("7:"), F.col("trip_id").cast("string"))), 1, 8), 16, 10)
-                  .cast("long"), F.lit(folds)).cast("int")
-    train = train.withColumn("fold", fold).persist()
+    train = train.withColumn("fold", hash_bucket(7, "trip_id", folds)).persist()
     lr = LinearRegression(featuresCol="features", labelCol=LABEL)
     pipeline = Pipeline(stages=[*feature_pipeline(CATEGORICAL, NUMERIC).getStages(), lr])
     grid = [{lr.regParam: float(r), lr.elasticNetParam: float(m)} for r, m in grid_points]

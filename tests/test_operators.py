@@ -223,3 +223,13 @@ def test_command_line_runner_writes_a_job_result(spark, odd, tmp_path):
     main(["text_lines:candy_state_totals", odd, "--out", out])
     written = spark.read.parquet(out)
     assert written.columns == ["state", "total", "lines"] and written.count() > 0
+
+
+def test_hash_bucket_matches_md5(spark):
+    import hashlib
+
+    from cobble.functions.hashing import hash_bucket
+
+    df = spark.range(0, 200)
+    got = {r.id: r.b for r in df.select("id", hash_bucket(7, "id", 3).alias("b")).collect()}
+    assert got == {i: int(hashlib.md5(f"7:{i}".encode()).hexdigest()[:8], 16) % 3 for i in range(200)}
