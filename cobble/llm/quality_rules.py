@@ -10,9 +10,9 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from cobble.sources.tables import read_table
 
 # Labelled documents to learn from: the first by hash of their id.
 MAX_LABELLED = 20_000
-TREES, DEPTH, PENALTY = 12, 3, 0.002
+TREES, DEPTH, PENALTY = 16, 3, 0.0005
 PASS_SCORE = 0.3
 
 
@@ -90,12 +90,31 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     features = VectorAssembler(inputCols=list(stats), outputCol="features")
     trees = RandomForestClassifier(labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=7).fit(features.transform(known))
     rules = [" and ".join(r) for r in tree_rules(trees.toDebugString, list(stats))]
-    held = known.select("label", F.array(*(F.expr(f"cast({r} as double)") for r in rules)).alias("held"))
-    held = held.select("label", array_to_vector("held").alias("features")).cache()
-    model = LogisticRegression(labelCol="label", regParam=PENALTY, elasticNetParam=1.0, standardization=False).fit(held)
-    held.unpersist()
+    held = known.select("label", F.array(*(F.expr(f"cast({r} as byte)") for r in rules)).alias("held")).toPandas()
     known.unpersist()
-    return RuleModel(model.intercept, [(float(w), r) for w, r in zip(model.coefficients, rules) if w])
+    intercept, weights = lasso(np.array(held["held"].tolist(), np.float64), held["label"].to_numpy())
+    return RuleModel(intercept, [(float(w), r) for w, r in zip(weights, rules) if w])
+
+
+def lasso(held: np.ndarray, label: np.ndarray, penalty: float = PENALTY, rounds: int = 1000) -> tuple[float, np.ndarray]:
+    """Intercept and weights of a logistic model with an L1 penalty, by accelerated proximal gradients.
+
+    ``held`` has a row for each document and a column for each rule. Of rules
+    that hold for the same documents only the first can get a weight.
+    """
+    first = np.sort(np.unique(held, axis=1, return_index=True)[1])
+    x = np.column_stack([np.ones(len(held)), held[:, first]])
+    step = 4 * len(x) / np.linalg.eigvalsh(x.T @ x)[-1]
+    w = ahead = np.zeros(x.shape[1])
+    pace = 1.0
+    for _ in range(rounds):
+        new = ahead - step * (x.T @ (1 / (1 + np.exp(-x @ ahead)) - label)) / len(x)
+        new[1:] = np.sign(new[1:]) * np.maximum(np.abs(new[1:]) - step * penalty, 0)
+        faster = (1 + np.sqrt(1 + 4 * pace**2)) / 2
+        ahead, w, pace = new + (pace - 1) / faster * (new - w), new, faster
+    weights = np.zeros(held.shape[1])
+    weights[first] = w[1:]
+    return float(w[0]), weights
 
 
 def train_documents(spark: SparkSession, sf_dir: str) -> RuleModel:

@@ -69,12 +69,12 @@ class ChunkEncoder:
         return self.model.decode(array("I", ids or b"").tolist())
 
 
-def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = True) -> DataFrame:
     """``(id_col, ids binary, decoded string)`` for each row of ``docs``.
 
     ``ids`` packs all token ids of the whole text, begin and end included, as
     little-endian unsigned 32-bit integers; ``decoded`` is the text they stand
-    for. NULL texts count as empty (begin and end only); repeated rows and NULL
+    for (NULL without ``decode``). NULL texts count as empty (begin and end only); repeated rows and NULL
     keys give one row each; other columns are ignored.
     """
     model = docs.sparkSession.sparkContext.broadcast(file_bytes(model_path))
@@ -84,7 +84,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
 
         def work(rows):
             ids = encoder.encode(rows["text"])
-            return rows["key"], ids, [encoder.decode(x) for x in ids]
+            return rows["key"], ids, [encoder.decode(x) if decode else None for x in ids]
 
         return work
 
