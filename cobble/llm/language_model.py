@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobble.llm.texts import LOWER_ASCII, held_out, words_of
-from cobble.session import checkpointed, run_folder
+from cobble.session import run_folder
 from cobble.sources.tables import read_table
 
 END = 0  # hash of the end token, and of the context before the first word
@@ -152,6 +152,13 @@ def counted(keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
 
 
+def stored(counts: DataFrame) -> DataFrame:
+    """``counts`` as a table in the shared folder: columns pack far better than checkpointed rows."""
+    path = run_folder(counts.sparkSession, "counts")
+    counts.write.parquet(path)
+    return counts.sparkSession.read.parquet(path)
+
+
 def train(texts: DataFrame, text_col: str = "text") -> tuple[str, dict]:
     """Count all of ``texts`` and store the model; returns its name and sizes.
 
@@ -161,7 +168,7 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[str, dict]:
     """
     spark = texts.sparkSession
     texts = texts.select(F.col(text_col).alias("text"))
-    words = checkpointed(texts.mapInArrow(lambda b: map(counted, token_blocks(b)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    words = stored(texts.mapInArrow(lambda b: map(counted, token_blocks(b)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     size = words.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
     meta = {"distinct": size["distinct"], "total": size["total"]}
     # Remainders have 32 bits, so hashes are cut to what buckets and remainders hold.
@@ -183,7 +190,7 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[str, dict]:
             keys = trie.pair_keys(*trie.look_up(block >> np.uint64(spread)))
             yield counted(keys[keys < np.uint64(2**63 - 1)])
 
-    pairs = checkpointed(texts.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_PAIRS))
+    pairs = stored(texts.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_PAIRS))
     context = F.expr(f"key div {max(1, meta['distinct'])}")
     masses = pairs.groupBy(context.alias("context")).agg(F.sum(F.col("n") - DISCOUNT).alias("mass"))
 
@@ -198,7 +205,7 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[str, dict]:
             codes = [np.clip(np.rint((gain - GAIN_FROM) / GAIN_STEP), 0, 255), np.clip(np.rint(-np.log10(back) / BACKOFF_STEP), 0, 255)]
             yield pa.RecordBatch.from_arrays([pa.array(key), *(pa.array(c.astype(np.int64)) for c in codes)], ["key", "gain", "backoff"])
 
-    weighed = checkpointed(pairs.withColumn("context", context).join(masses, "context").select("key", "n", "mass").mapInArrow(weigh, "key long, gain long, backoff long"))
+    weighed = stored(pairs.withColumn("context", context).join(masses, "context").select("key", "n", "mass").mapInArrow(weigh, "key long, gain long, backoff long"))
     contexts = weighed.groupBy(context.alias("key")).agg(F.max("backoff").alias("backoff"))
     bits = meta["distinct"].bit_length()
     for level, rows, payload, universe in (("pairs", weighed, "gain", 2 * bits), ("contexts", contexts, "backoff", bits)):
