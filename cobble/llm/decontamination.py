@@ -30,6 +30,9 @@ FLIPS = RADIUS // len(BLOCKS)
 # larger benchmarks take one pass over the documents for each such part.
 BROADCAST_SHINGLES = 2_000_000
 
+# Places of a document that share a row while windows are looked for.
+PART = 64
+
 # For each of 32 bit positions, one sum counts a bit and the one 32 above it.
 FINGERPRINT = """
 aggregate(
@@ -58,7 +61,7 @@ def shingled(texts: DataFrame, width: int) -> DataFrame:
 
 def numbered(shingles: str):
     """Shingles as a set in which the second, third ... occurrence of one stands for itself."""
-    return F.expr(f"transform(array_sort({shingles}), (h, i) -> xxhash64(h, i - array_position(array_sort({shingles}), h)))")
+    return F.expr(f"transform(array(sort_array({shingles})), s -> transform(s, (h, i) -> xxhash64(h, i - array_position(s, h))))[0]")
 
 
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -97,13 +100,18 @@ def passages_by_width(docs: DataFrame, items: DataFrame, width: int, min_similar
     n = starts.count()
     if not n:
         return None
-    parts = -(-n // BROADCAST_SHINGLES)
-    # Outer, or else a filter on the shingles' number would compute them twice.
-    places = shingled(docs, width).select("doc", "shingles", F.posexplode_outer("shingles").alias("at", "shingle"))
+    blocks = -(-n // BROADCAST_SHINGLES)
+    # Documents are cut into overlapping parts first, so that the rows of single
+    # places carry little more than a window, however long the document is.
+    longest = items.agg(F.max("size")).first()[0]
+    part = f"transform(sequence(0, size(shingles) - 1, {PART}), p -> struct(p as start, slice(shingles, p + 1, {PART + longest - 1}) as part))"
+    # Outer, or else a filter on the arrays' sizes would compute them twice.
+    cut = shingled(docs, width).select("doc", F.explode_outer(F.when(F.size("shingles") > 0, F.expr(part))).alias("p")).select("doc", "p.*")
+    places = cut.select("doc", "start", "part", F.posexplode_outer(F.slice("part", 1, PART)).alias("offset", "shingle"))
     windows = reduce(DataFrame.unionByName, (
-        places.join(F.broadcast(starts.filter(F.pmod("shingle", F.lit(parts)) == part)), "shingle")
-        .select("doc", "at", "size", F.expr("slice(shingles, at + 1, size)").alias("shingles"))
-        for part in range(parts)))
+        places.join(F.broadcast(starts.filter(F.pmod("shingle", F.lit(blocks)) == i)), "shingle")
+        .select("doc", (F.col("start") + F.col("offset")).alias("at"), "size", F.expr("slice(part, offset + 1, size)").alias("shingles"))
+        for i in range(blocks)))
     windows = windows.withColumn("print", F.expr(FINGERPRINT))
 
     flips = [sum(1 << b for b in bits) for n in range(FLIPS + 1) for bits in combinations(range(13), n)]
