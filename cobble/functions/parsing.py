@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # A decimal number after trimming spaces: optional sign, digits with an
 # optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # A whole number after trimming spaces.
-WHOLE_TEXT = r"^[+-]?[0-9]+$"
+WHOLE_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -39,10 +39,15 @@ def lenient_int(c) -> Column:
     return F.when(t.rlike(WHOLE_TEXT), t.try_cast("int"))
 
 
+def all_digits(c) -> Column:
+    """True when the trimmed text is one or more ASCII digits, however many."""
+    return F.trim(_col(c)).rlike(r"^[0-9]+\z")
+
+
 def ascii_digits_long(c) -> Column:
     """A long when the trimmed text is one or more ASCII digits, else NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("long"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("long"))
 
 
 def percent_half_up(count: str, total: int, digits: int = 2) -> Column:

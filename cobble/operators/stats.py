@@ -82,6 +82,9 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
                           F.count("*").alias("rows"))
     width = (hi - lo) / bins
     b = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+    # Division rounds; the reported edges decide.
+    b = (F.when((b > 1) & (F.col("x") < F.lit(lo) + (b - 1) * F.lit(width)), b - 1)
+         .when((b < bins) & (F.col("x") >= F.lit(lo) + b * F.lit(width)), b + 1).otherwise(b))
     counts = values.groupBy(b.alias("bin")).agg(F.count("*").alias("rows"))
     frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     edges = frame.select("bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("bin_lo"),

@@ -103,7 +103,8 @@ def fare_ensemble_regression(spark: SparkSession, base: str, kind: str = "forest
 def fare_simple_regression(spark: SparkSession, base: str) -> DataFrame:
     """Closed-form least squares of total amount on distance over all cleaned
     trips, from one pass of population moments: slope, intercept, R squared
-    and RMSE (all NULL when n < 2 or distance is constant)."""
+    and RMSE (all NULL when n < 2 or distance is constant; R squared also when
+    the amount is)."""
     clean = clean_trip_rows(trips(spark, base))
     x, y = F.col("trip_distance"), F.col(LABEL)
     m = clean.agg(F.count("*").alias("n"), F.covar_pop(x, y).alias("cxy"), F.var_pop(x).alias("vx"),
@@ -111,7 +112,7 @@ def fare_simple_regression(spark: SparkSession, base: str) -> DataFrame:
     ok = (F.col("n") >= 2) & (F.col("vx") > 0)
     slope = F.col("cxy") / F.col("vx")
     sse = F.greatest(F.col("n") * (F.col("vy") - F.col("cxy") * F.col("cxy") / F.col("vx")), F.lit(0.0))
-    r2 = F.lit(1.0) - sse / (F.col("n") * F.col("vy"))
+    r2 = F.lit(1.0) - F.try_divide(sse, F.col("n") * F.col("vy"))
     return m.select("n", F.when(ok, slope).alias("slope"),
                     F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
                     F.when(ok, r2).alias("r2"), F.when(ok, F.sqrt(sse / F.col("n"))).alias("rmse"))

@@ -45,9 +45,14 @@ def libsvm_parse(spark: SparkSession, base: str) -> DataFrame:
 
 def sparse_normalize(spark: SparkSession, base: str) -> DataFrame:
     """Each vector divided by its Euclidean norm (unchanged when the norm is 0)."""
-    v = libsvm_parse(spark, base)
-    norm = F.sqrt(F.aggregate("values", F.lit(0.0), lambda acc, x: acc + x * x))
-    scaled = F.when(norm > 0, F.transform("values", lambda x: x / norm)).otherwise(F.col("values"))
+    return unit_length(libsvm_parse(spark, base))
+
+
+def unit_length(v: DataFrame) -> DataFrame:
+    """``label, indices, values`` with ``values`` divided by their Euclidean norm."""
+    squares = F.aggregate("values", F.lit(0.0), lambda acc, x: acc + x * x)
+    # Bound to a variable, the norm is computed once a vector, not once an entry.
+    scaled = F.transform(F.array(F.sqrt(squares)), lambda norm: F.when(norm > 0, F.transform("values", lambda x: x / norm)).otherwise(F.col("values")))[0]
     return v.select("label", "indices", scaled.alias("values"))
 
 
@@ -95,7 +100,7 @@ def sparse_kmeans(spark: SparkSession, base: str, k: int = 5, seed: int = 1) ->
     """
     folder = run_folder(spark, "sparse_kmeans")
     rows = staged_vectors(spark, read_table(spark, base, "sparse_lines"), f"{folder}/all").persist()
-    model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0).fit(rows)
+    model = KMeans(k=k, seed=seed, maxIter=2**31 - 1, tol=0.0).fit(rows)
     assigned = model.transform(rows)
     out = assigned.groupBy(F.col("prediction").cast("int").alias("cluster")).agg(
         F.count("*").alias("rows"), Summarizer.mean(F.col("features")).alias("c"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobble.functions.parsing import ascii_digits_long, percent_half_up
+from cobble.functions.parsing import all_digits, ascii_digits_long, percent_half_up
 from cobble.operators.ranking import global_row_number
 from cobble.session import run_folder
 from cobble.sources.files import read_text_lines, write_json_lines
@@ -46,9 +46,16 @@ def candy_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return parse_candy(read_table(spark, base, "candy_lines")).filter(~F.col("valid")).select("value")
 
 
-def candy_state_totals(spark: SparkSession, base: str) -> DataFrame:
+def set_aside(spark: SparkSession, parsed: DataFrame, job: str, quarantine: str | None = None) -> DataFrame:
+    """The valid rows of ``parsed``; the text of all others is written to the
+    folder ``quarantine``, by default a new one under the shared work root."""
+    parsed.filter(~F.col("valid")).select("value").write.text(quarantine or run_folder(spark, f"{job}_quarantine"))
+    return parsed.filter("valid")
+
+
+def candy_state_totals(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Sum of counts and number of valid lines per state (case-sensitive)."""
-    valid = parse_candy(read_table(spark, base, "candy_lines")).filter("valid")
+    valid = set_aside(spark, parse_candy(read_table(spark, base, "candy_lines")), "candy_state_totals", quarantine)
     return valid.groupBy("state").agg(F.sum("count").cast("long").alias("total"),
                                       F.count("*").alias("lines"))
 
@@ -70,7 +77,7 @@ def candy_state_color_totals(spark: SparkSession, base: str, out: str | None = N
     its line count must equal the number of result rows. The returned rows are
     parsed from the reloaded lines, so they prove the round trip.
     """
-    valid = parse_candy(read_table(spark, base, "candy_lines")).filter("valid")
+    valid = set_aside(spark, parse_candy(read_table(spark, base, "candy_lines")), "candy_state_color_totals")
     totals = valid.groupBy("state", "color").agg(F.sum("count").cast("long").alias("total")).persist()
     path = out or run_folder(spark, "candy_state_color_totals")
     write_json_lines(totals, path)
@@ -137,8 +144,8 @@ def parse_reviews(lines: DataFrame) -> DataFrame:
     body = lines.filter(F.col("value") != F.lit(REVIEW_HEADER))
     raw = F.split(F.col("value"), ",", -1)
     p = F.when(F.element_at(raw, -1) == "", F.slice(raw, 1, F.size(raw) - 1)).otherwise(raw)
-    rid, reviews = ascii_digits_long(F.get(p, 0)), ascii_digits_long(F.get(p, 3))
-    valid = (F.size(p) == 4) & rid.isNotNull() & reviews.isNotNull()
+    rid, reviews = F.trim(F.get(p, 0)), ascii_digits_long(F.get(p, 3))
+    valid = (F.size(p) == 4) & all_digits(rid) & reviews.isNotNull()
     return body.select("value", rid.alias("id"), F.trim(F.get(p, 1)).alias("item"),
                        F.trim(F.get(p, 2)).alias("category"), reviews.alias("reviews"),
                        F.coalesce(valid, F.lit(False)).alias("valid"))
@@ -149,9 +156,9 @@ def review_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return parse_reviews(read_table(spark, base, "review_lines")).filter(~F.col("valid")).select("value")
 
 
-def review_category_stats(spark: SparkSession, base: str) -> DataFrame:
+def review_category_stats(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Rows, total, mean and maximum (never below 0) of reviews per category."""
-    valid = parse_reviews(read_table(spark, base, "review_lines")).filter("valid")
+    valid = set_aside(spark, parse_reviews(read_table(spark, base, "review_lines")), "review_category_stats", quarantine)
     out = valid.groupBy("category").agg(F.count("*").alias("rows"),
                                         F.sum("reviews").cast("long").alias("total_reviews"),
                                         F.max("reviews").alias("_max"))

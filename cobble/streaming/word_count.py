@@ -22,11 +22,14 @@ LINE_SCHEMA = "value string"
 
 
 def start_word_count(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                     files_per_batch: int = 2):
+                     files_per_batch: int | None = None):
     """Start a query over the Parquet files matching ``source`` that writes
-    per-batch word counts under ``sink``; it stops when no input is left."""
-    lines = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-             .parquet(source))
+    per-batch word counts under ``sink``; it stops when no input is left. A
+    batch takes all files there are, or at most ``files_per_batch``."""
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         word_counts(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")

@@ -15,11 +15,12 @@ def test_set_operations_keep_rules(spark):
     a = spark.createDataFrame([(v,) for v in [10, 10, 20, 20, 30, None]], "x int")
     b = spark.createDataFrame([(20,), (None,)], "x int")
     assert sorted(r.x for r in setops.subtract_rows(a, b).collect()) == [10, 10, 30]
-    one = spark.createDataFrame([(v,) for v in range(1, 6)], "x int")
-    two = spark.createDataFrame([(v,) for v in range(4, 11)], "x int")
-    assert setops.union_all(one, two).count() == 12
-    assert sorted(r.x for r in setops.intersect_distinct(one, two).collect()) == [4, 5]
-    assert sorted(r.x for r in setops.subtract_rows(one, two).collect()) == [1, 2, 3]
+    one = spark.createDataFrame([("ash",), ("ash",), ("elm",), (None,), (None,)], "x string")
+    two = spark.createDataFrame([("elm",), ("elm",), (None,), ("yew",)], "x string")
+    assert setops.union_all(one, two).count() == 9
+    assert {r.x for r in setops.intersect_distinct(one, two).collect()} == {"elm", None}
+    assert setops.intersect_distinct(one, two).count() == 2
+    assert [r.x for r in setops.subtract_rows(one, two).collect()] == ["ash", "ash"]
 
 
 def test_pair_join_matches_null_keys(spark):
