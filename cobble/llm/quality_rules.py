@@ -90,25 +90,28 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     features = VectorAssembler(inputCols=list(stats), outputCol="features")
     trees = RandomForestClassifier(labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=7).fit(features.transform(known))
     rules = [" and ".join(r) for r in tree_rules(trees.toDebugString, list(stats))]
-    held = known.select("label", F.array(*(F.expr(f"cast({r} as byte)") for r in rules)).alias("held")).toPandas()
+    # Documents under the same rules are alike to the model, which leaves few rows.
+    alike = (known.select("label", F.array(*(F.expr(f"cast({r} as byte)") for r in rules)).alias("held"))
+             .groupBy("held").agg(F.count("*").alias("n"), F.sum("label").alias("good")).toPandas())
     known.unpersist()
-    intercept, weights = lasso(np.array(held["held"].tolist(), np.float64), held["label"].to_numpy())
+    intercept, weights = lasso(np.array(alike["held"].tolist(), np.float64), alike["n"].to_numpy(), alike["good"].to_numpy())
     return RuleModel(intercept, [(float(w), r) for w, r in zip(weights, rules) if w])
 
 
-def lasso(held: np.ndarray, label: np.ndarray, penalty: float = PENALTY, rounds: int = 1000) -> tuple[float, np.ndarray]:
+def lasso(held: np.ndarray, n: np.ndarray, good: np.ndarray, penalty: float = PENALTY, rounds: int = 1000) -> tuple[float, np.ndarray]:
     """Intercept and weights of a logistic model with an L1 penalty, by accelerated proximal gradients.
 
-    ``held`` has a row for each document and a column for each rule. Of rules
-    that hold for the same documents only the first can get a weight.
+    ``held`` has a row for each kind of document and a column for each rule;
+    ``good`` of the ``n`` documents of a kind have label 1. Of rules that hold
+    for the same documents only the first can get a weight.
     """
     first = np.sort(np.unique(held, axis=1, return_index=True)[1])
     x = np.column_stack([np.ones(len(held)), held[:, first]])
-    step = 4 * len(x) / np.linalg.eigvalsh(x.T @ x)[-1]
+    step = 4 * n.sum() / np.linalg.eigvalsh(x.T @ (x * n[:, None]))[-1]
     w = ahead = np.zeros(x.shape[1])
     pace = 1.0
     for _ in range(rounds):
-        new = ahead - step * (x.T @ (1 / (1 + np.exp(-x @ ahead)) - label)) / len(x)
+        new = ahead - step * (x.T @ (n / (1 + np.exp(-x @ ahead)) - good)) / n.sum()
         new[1:] = np.sign(new[1:]) * np.maximum(np.abs(new[1:]) - step * penalty, 0)
         faster = (1 + np.sqrt(1 + 4 * pace**2)) / 2
         ahead, w, pace = new + (pace - 1) / faster * (new - w), new, faster
