@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +55,7 @@ def fare_regression(spark: SparkSession, base: str, model_path: str | None = Non
     train, test = _prepared(spark, base)
     train = train.persist()
     features = feature_pipeline(CATEGORICAL, NUMERIC)
-    lr = LinearRegression(featuresCol="features", labelCol=LABEL, solver="normal", regParam=0.0)
+    lr = LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.0)
     model = Pipeline(stages=[*features.getStages(), lr]).fit(train)
     save_model(model, model_path or run_folder(spark, "fare_regression"))
     out = _two_split_report(model, train, test)
@@ -66,7 +66,9 @@ def fare_regression(spark: SparkSession, base: str, model_path: str | None = Non
 def fare_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The fitted feature vector of every test trip, as an array of doubles."""
     train, test = _prepared(spark, base)
+    train = train.persist()
     model = feature_pipeline(CATEGORICAL, NUMERIC).fit(train)
+    train.unpersist()
     return model.transform(test).select("trip_id", vector_to_array("features").alias("features"))
 
 
@@ -76,17 +78,20 @@ def fit_fare_ensemble(train: DataFrame, kind: str = "forest"):
 
     A forest or a tree predicts averages of training labels, so its
     predictions stay in the training label range; boosted trees add
-    corrections and need not.
+    corrections, so theirs are clamped to that range.
     """
+    clamp = []
     if kind == "tree":
         est = DecisionTreeRegressor(featuresCol="features", labelCol=LABEL, maxDepth=5, seed=42)
     elif kind == "forest":
         est = RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=20, maxDepth=5, seed=42)
     elif kind == "boosted":
-        est = GBTRegressor(featuresCol="features", labelCol=LABEL, maxIter=20, maxDepth=5, seed=42)
+        est = GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol="unclamped", maxIter=20, maxDepth=5, seed=42)
+        low, high = train.agg(F.min(LABEL), F.max(LABEL)).first()
+        clamp = [SQLTransformer(statement=f"SELECT *, greatest({low!r}D, least({high!r}D, unclamped)) AS prediction FROM __THIS__")]
     else:
         raise ValueError(f"unknown ensemble kind {kind!r}")
-    return Pipeline(stages=[*feature_pipeline(CATEGORICAL, NUMERIC).getStages(), est]).fit(train)
+    return Pipeline(stages=[*feature_pipeline(CATEGORICAL, NUMERIC).getStages(), est, *clamp]).fit(train)
 
 
 def fare_ensemble_regression(spark: SparkSession, base: str, kind: str = "forest") -> DataFrame:
@@ -141,24 +146,33 @@ def fare_tuned_regression(spark: SparkSession, base: str, grid_points: tuple = F
     """Cross-validated choice of the regularization of the fare regression.
 
     Training trips get a fold from a seeded hash of trip_id, so folds do not
-    depend on layout; every fold refits the whole pipeline (indexes, scaling,
-    model) on its own training part. One row per grid point: its mean RMSE
+    depend on layout; every fold fits indexes and scaling once on its own
+    training part, and the models of all grid points share them. One row per grid point: its mean RMSE
     over the folds and whether it was chosen; the chosen point also carries
     the RMSE of the model refitted on all training trips, on the test trips.
     """
     train, test = _prepared(spark, base)
     train = train.withColumn("fold", hash_bucket(7, "trip_id", folds)).persist()
-    lr = LinearRegression(featuresCol="features", labelCol=LABEL)
-    pipeline = Pipeline(stages=[*feature_pipeline(CATEGORICAL, NUMERIC).getStages(), lr])
-    grid = [{lr.regParam: float(r), lr.elasticNetParam: float(m)} for r, m in grid_points]
     evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
-                        numFolds=folds, parallelism=2)
-    fitted = cv.fit(train)
-    best = min(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
-    test_rmse = evaluator.evaluate(fitted.bestModel.transform(test))
-    rows = [(float(g[lr.regParam]), float(g[lr.elasticNetParam]), float(fitted.avgMetrics[i]), i == best,
-             float(test_rmse) if i == best else None) for i, g in enumerate(grid)]
+
+    def errors(fitting: DataFrame, scoring: DataFrame, points) -> list[float]:
+        """RMSE on ``scoring`` of each grid point's model; the features are fitted once for all."""
+        features = feature_pipeline(CATEGORICAL, NUMERIC).fit(fitting)
+        a, b = (features.transform(rows).select("features", LABEL).persist() for rows in (fitting, scoring))
+        found = []
+        for reg, mix in points:
+            lr = LinearRegression(featuresCol="features", labelCol=LABEL, regParam=float(reg), elasticNetParam=float(mix))
+            found.append(evaluator.evaluate(lr.fit(a).transform(b)))
+        a.unpersist()
+        b.unpersist()
+        return found
+
+    by_fold = [errors(train.filter(F.col("fold") != f), train.filter(F.col("fold") == f), grid_points) for f in range(folds)]
+    means = [sum(e) / folds for e in zip(*by_fold)]
+    best = means.index(min(means))
+    test_rmse = errors(train, test, [grid_points[best]])[0]
+    rows = [(float(reg), float(mix), means[i], i == best, test_rmse if i == best else None)
+            for i, (reg, mix) in enumerate(grid_points)]
     train.unpersist()
     return spark.createDataFrame(rows, "reg_param double, elastic_net double, cv_rmse double, best boolean, "
                                        "test_rmse double")

@@ -45,6 +45,13 @@ def test_fare_regression_laws(spark, sf01):
     assert out["test"].r2 > 0.5 and out["train"].rmse >= 0
 
 
+def test_boosted_predictions_stay_in_the_label_range(spark, odd):
+    train, test = M._prepared(spark, odd)
+    low, high = train.selectExpr(f"min({M.LABEL})", f"max({M.LABEL})").first()
+    scored = M.fit_fare_ensemble(train, "boosted").transform(test.unionByName(train))
+    assert scored.filter(~scored.prediction.between(low, high)).count() == 0
+
+
 def test_tuned_regression_picks_lowest_cv_error(spark, odd):
     rows = M.fare_tuned_regression(spark, odd, grid_points=((0.0, 0.0), (1.0, 0.5)), folds=2).collect()
     best = [r for r in rows if r.best]
