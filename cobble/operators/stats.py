@@ -130,6 +130,23 @@ def approx_quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int
                                             F.col("q").alias("value"))))
 
 
+def min_max_scaled(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Add ``<col>_scaled`` = (value - min) / (max - min) for each of ``cols``.
+
+    NULL stays NULL and counts for neither bound; where all values are equal
+    they become 0.5. ``df`` is read twice, for the bounds and for the values.
+    """
+    bounds = df.agg(*(f(c).cast("double").alias(f"{c}_{n}") for c in cols for n, f in (("low", F.min), ("high", F.max)))).first()
+
+    def scaled(c: str):
+        low, high = bounds[f"{c}_low"], bounds[f"{c}_high"]
+        if low is None or low == high:
+            return F.when(F.col(c).isNotNull(), 0.5)
+        return (F.col(c) - F.lit(low)) / F.lit(high - low)
+
+    return df.withColumns({f"{c}_scaled": scaled(c) for c in cols})
+
+
 def missing_profile(df: DataFrame) -> DataFrame:
     """NULL count per column, NaN counted as missing in floating columns."""
     aggs = []

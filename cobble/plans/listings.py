@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobble.functions.categories import CATEGORY_RULES, DEFAULT_CATEGORY, display_label, keyword_category
-from cobble.functions.parsing import leading_count, lenient_double, lenient_int
+from cobble.functions.parsing import leading_count, lenient_double, lenient_int, percent_half_up
 from cobble.operators.dedup import latest_per_key
 from cobble.operators.ranking import top_k
-from cobble.operators.stats import (describe_measures, equal_width_histogram, gaussian_density,
+from cobble.operators.stats import (describe_measures, equal_width_histogram, gaussian_density, min_max_scaled,
                                     pairwise_correlation)
-from cobble.session import run_folder
+from cobble.session import checkpointed, run_folder
 from cobble.sources.files import read_csv, write_csv
 from cobble.sources.tables import read_table
 
@@ -103,6 +103,20 @@ _CATEGORIZED_SQL = f"{_LATEST_SQL}, cat AS (SELECT *, {_category_case_sql()} AS
 LISTINGS_CATEGORIZE_SQL = f"WITH {_CATEGORIZED_SQL} SELECT product_id, title, category FROM cat"
 
 
+def listings_category_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Products per category and the category's percentage of all products,
+    rounded half up to 2 decimals from the exact quotient."""
+    counts = checkpointed(categorize(cleaned(spark, base, ["title"])).groupBy("category").agg(F.count("*").alias("products")))
+    total = counts.agg(F.sum("products")).first()[0] or 0
+    return counts.select("category", "products", percent_half_up("products", total).alias("share_pct"))
+
+
+LISTINGS_CATEGORY_SHARES_SQL = f"""WITH {_CATEGORIZED_SQL},
+c AS (SELECT category, count(*) AS products FROM cat GROUP BY 1)
+SELECT category, products, ((products * 20000 + sum(products) OVER ()) // (2 * sum(products) OVER ())) / 100.0 AS share_pct
+FROM c"""
+
+
 def listings_category_report(spark: SparkSession, base: str) -> DataFrame:
     """Per category: products, total sales, mean positive rating, total wishes."""
     cat = categorize(cleaned(spark, base, ["title", "average_star", "sales", "wished_count"]))
@@ -179,6 +193,21 @@ LISTINGS_DESCRIBE_SQL = f"WITH {_LATEST_SQL} " + " UNION ALL ".join(
     for m in ["average_star", "sales", "wished_count", "quantity"])
 
 
+SCALED_MEASURES = ["average_star", "quantity", "sales", "wished_count"]
+
+
+def listings_minmax_features(spark: SparkSession, base: str) -> DataFrame:
+    """Each product's rating, stock, sales and wishes brought to the range 0 to 1."""
+    clean = checkpointed(cleaned(spark, base, SCALED_MEASURES).drop("crawled_at"))
+    return min_max_scaled(clean, SCALED_MEASURES).select("product_id", *(f"{m}_scaled" for m in SCALED_MEASURES))
+
+
+LISTINGS_MINMAX_FEATURES_SQL = f"WITH {_LATEST_SQL} SELECT product_id, " + ", ".join(
+    f"CASE WHEN {m} IS NULL THEN NULL WHEN max({m}) OVER () = min({m}) OVER () THEN 0.5 "
+    f"ELSE ({m} - min({m}) OVER ()) / (max({m}) OVER () - min({m}) OVER ()) END AS {m}_scaled"
+    for m in SCALED_MEASURES) + " FROM clean"
+
+
 def _selling(spark: SparkSession, base: str, min_sales: int = 100) -> DataFrame:
     clean = cleaned(spark, base, ["average_star", "sales"])
     return clean.filter((F.col("sales") >= min_sales) & (F.col("average_star") > 0))

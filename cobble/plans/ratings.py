@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cobble.operators.dedup import latest_per_key
 from cobble.operators.joins import broadcast_if_small
 from cobble.operators.folds import doubling_fold, ordered_list
-from cobble.plans.listings import cleaned
+from cobble.operators.setops import pair_join
+from cobble.plans.listings import LISTINGS_CATEGORIZE_SQL, LISTINGS_CLEAN_SQL, categorize, cleaned
 from cobble.session import run_folder
 from cobble.sources.tables import read_table
 
@@ -86,6 +87,38 @@ RATINGS_ORPHANS_SQL = f"""WITH {_CURRENT_SQL}
 SELECT * FROM current WHERE item_id NOT IN (SELECT product_id FROM listings WHERE product_id IS NOT NULL)"""
 
 
+def category_user_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Current ratings, distinct users and products, and mean rating per product
+    category; ratings of products that are not listed form the NULL category.
+
+    A right outer join keeps every rating. The categories, one row a product,
+    are broadcast when counting proves them small.
+    """
+    categories = broadcast_if_small(categorize(cleaned(spark, base, ["title"])).select(F.col("product_id").alias("item_id"), "category"))
+    rated = categories.join(current(spark, base), "item_id", "right")
+    return rated.groupBy("category").agg(
+        F.count("*").alias("ratings"), F.count_distinct("user_id").alias("users"),
+        F.count_distinct("item_id").alias("products"), F.avg("rating").alias("mean_rating"))
+
+
+CATEGORY_USER_RATINGS_SQL = f"""{LISTINGS_CATEGORIZE_SQL.replace("WITH", f"WITH {_CURRENT_SQL},", 1).replace("SELECT product_id, title, category FROM cat", "")}
+SELECT category, count(*) AS ratings, count(DISTINCT user_id) AS users, count(DISTINCT item_id) AS products, avg(rating) AS mean_rating
+FROM current LEFT JOIN cat ON product_id = item_id GROUP BY 1"""
+
+
+def ratings_listing_pair_join(spark: SparkSession, base: str) -> DataFrame:
+    """Every current rating of a listed product beside the product's latest
+    listing, each side whole as a struct under the common key."""
+    rated = current(spark, base).withColumnRenamed("item_id", "product_id")
+    return pair_join(rated, cleaned(spark, base), "product_id").withColumnsRenamed({"left": "rating", "right": "listing"})
+
+
+# The fields of both structs, side by side.
+RATINGS_LISTING_PAIRS_SQL = f"""{LISTINGS_CLEAN_SQL.replace("WITH", f"WITH {_CURRENT_SQL},", 1).replace("SELECT * FROM clean", "")}
+SELECT product_id, user_id, rating, rated_at, title, average_star, quantity, sales, wished_count, crawled_at
+FROM current JOIN clean ON product_id = item_id"""
+
+
 def popular_products_high_ratings(spark: SparkSession, base: str, min_sales: int = 1000,
                                   min_rating: float = 4.0) -> DataFrame:
     """Products selling ``min_sales`` or more, with their count of current

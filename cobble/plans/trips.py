@@ -9,6 +9,8 @@ scan instead of waiting behind a shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from cobble.functions.parsing import percent_half_up
 from cobble.operators.dedup import one_per_key
 from cobble.operators.sampling import keyed_sample, keyed_split, poisson_copies
 from cobble.operators.stats import approx_quantiles, bucket_skew_profile
-from cobble.session import run_folder
+from cobble.operators.user_functions import custom_aggregate
+from cobble.session import checkpointed, run_folder
 from cobble.sources.files import read_avro, write_avro
 from cobble.sources.tables import read_table
 
@@ -104,6 +107,36 @@ FROM c
 """
 
 
+# An accumulator for typical amounts: how many, and the sum of their base-10
+# logarithms in steps of 2^-50. Whole steps add up the same in any order.
+LOG_STEPS = 2**50
+LOG_PRODUCT = {
+    "zero": lambda: (0, 0),
+    "seq_op": lambda state, amount: (state[0] + 1, state[1] + round(math.log10(amount) * LOG_STEPS)),
+    "comb_op": lambda a, b: (a[0] + b[0], a[1] + b[1]),
+    "finish": lambda state: (state[0], state[1] / LOG_STEPS, 10 ** (state[1] / LOG_STEPS / state[0])),
+}
+
+
+def trips_typical_amount(spark: SparkSession, base: str, accumulator: dict = LOG_PRODUCT) -> DataFrame:
+    """Trips, logarithm of the product of their amounts and geometric mean
+    amount per pickup zone, and over all cleaned trips (NULL zone).
+
+    ``accumulator`` holds the functions of a mergeable aggregate: start value,
+    adding a value, merging two states, final values.
+    """
+    clean = checkpointed(clean_trip_rows(trips(spark, base)).select("pickup_location_id", "total_amount"))
+    schema = "trips long, log10_product double, geometric_mean double"
+    zones = custom_aggregate(clean.filter("pickup_location_id IS NOT NULL"), ["pickup_location_id"], "total_amount", schema=schema, **accumulator)
+    every = custom_aggregate(clean.withColumn("every", F.lit(1)), ["every"], "total_amount", schema=schema, **accumulator)
+    return zones.unionByName(every.withColumn("pickup_location_id", F.lit(None).cast("int")).drop("every"))
+
+
+TRIPS_TYPICAL_AMOUNT_SQL = f"""WITH c AS ({TRIPS_CLEAN_FEATURES_SQL})
+SELECT pickup_location_id, count(*) AS trips, sum(log10(total_amount)) AS log10_product, pow(10, avg(log10(total_amount))) AS geometric_mean
+FROM c GROUP BY GROUPING SETS ((pickup_location_id), ())"""
+
+
 def trips_zone_pair_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per (pickup zone, dropoff zone): trips and exact two-decimal money sums."""
     d = distinct_trips(spark, base)
