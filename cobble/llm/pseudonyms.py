@@ -69,7 +69,6 @@ def surrogate(key: str):
     code = F.regexp_extract("value", r"^(\+\d{1,3}(?=\D))?", 0)
     phone = F.concat(code, like(F.expr("substring(value, length(regexp_extract(value, '^([+][0-9]{1,3}(?=[^0-9]))?', 0)) + 1)")))
     # Card numbers keep their first digit and end in a valid check digit.
-    drawn = F.concat(F.substring("value", 1, 1), F.expr("substring(value, 2, length(value) - 2)").alias("x"))
     body = F.concat(F.substring("value", 1, 1), like(F.expr("substring(value, 2, length(value) - 2)")))
     doubled = F.aggregate(F.split(F.reverse(F.regexp_replace(body, "[^0-9]", "")), ""), F.struct(F.lit(0).alias("sum"), F.lit(2).alias("by")),
                           lambda a, d: F.struct((a["sum"] + F.floor(d.cast("int") * a["by"] / 10).cast("int") + d.cast("int") * a["by"] % 10).alias("sum"), (3 - a["by"]).alias("by")))
