@@ -25,23 +25,34 @@ TREES, DEPTH, PENALTY = 16, 3, 0.0005
 PASS_SCORE = 0.3
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a text by name; an empty or NULL text has 0 for each."""
+def bound(value: Column, result) -> Column:
+    """``result`` of a variable that holds ``value``.
+
+    The optimizer copies a column's expression to each place that names it when
+    it moves a filter ahead; a variable is computed once wherever it goes.
+    """
+    return F.transform(F.array(value), result)[0]
+
+
+def statistics(text: Column) -> Column:
+    """Statistics of a text as a struct; an empty or NULL text has 0 for each share of characters."""
     text = F.coalesce(text, F.lit(""))
-    length = F.greatest(F.length(text), F.lit(1))
-    share = lambda chars: (F.length(text) - F.length(F.translate(text, chars, ""))) / length
-    words = F.split(text, " ")
-    lines = F.split(text, "\n")
-    return {
-        "length": F.length(text).cast("double"),
-        "symbols": share("#*$%&|<>{}\\^~@="),
-        "shouts": share("!?"),
-        "capitals": share("ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
-        "digits": share("0123456789"),
-        "new_words": F.size(F.array_distinct(words)) / F.size(words),
-        "new_lines": F.size(F.array_distinct(lines)) / F.size(lines),
-        "word_length": F.length(text) / F.size(words),
-    }
+    parts = F.struct(text.alias("text"), F.length(text).alias("length"), F.split(text, " ").alias("words"), F.split(text, "\n").alias("lines"))
+
+    def measured(t):
+        share = lambda chars: (t["length"] - F.length(F.translate(t["text"], chars, ""))) / F.greatest(t["length"], F.lit(1))
+        return F.struct(
+            t["length"].cast("double").alias("length"),
+            share("#*$%&|<>{}\\^~@=").alias("symbols"),
+            share("!?").alias("shouts"),
+            share("ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("capitals"),
+            share("0123456789").alias("digits"),
+            (F.size(F.array_distinct(t["words"])) / F.size(t["words"])).alias("new_words"),
+            (F.size(F.array_distinct(t["lines"])) / F.size(t["lines"])).alias("new_lines"),
+            (t["length"] / F.size(t["words"])).alias("word_length"),
+        )
+
+    return bound(parts, measured)
 
 
 def tree_rules(trees: str, names: list[str]) -> list[tuple[str, ...]]:
@@ -63,11 +74,18 @@ class RuleModel:
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """``docs`` with ``score`` (0 to 1). NULL and empty texts get one too; no row is lost or added."""
-        stats = F.struct(*(c.alias(n) for n, c in statistics(F.col(text_col)).items()))
-        # Dotted names cannot clash with columns that docs already has.
-        parts = [F.when(F.expr(re.sub(r"\b([a-z_]+) (<=|>)", r"`quality statistics`.\1 \2", r)), w).otherwise(0.0) for w, r in self.rules]
-        total = reduce(lambda a, b: a + b, parts, F.lit(self.intercept))
-        return docs.withColumn("quality statistics", stats).withColumn("score", 1 / (1 + F.exp(-total))).drop("quality statistics")
+        def total(stats):
+            # Each comparison reads "name sign number".
+            holds = lambda rule: reduce(lambda a, b: a & b, (compared(stats, *c.split()) for c in rule.split(" and ")))
+            return reduce(lambda a, b: a + b, (F.when(holds(r), w).otherwise(0.0) for w, r in self.rules), F.lit(self.intercept))
+
+        return docs.withColumn("score", 1 / (1 + F.exp(-bound(statistics(F.col(text_col)), total))))
+
+
+def compared(stats: Column, name: str, sign: str, number: str) -> Column:
+    """One comparison of a rule as a column expression."""
+    value = float(number.rstrip("D"))
+    return stats[name] <= value if sign == "<=" else stats[name] > value
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
@@ -80,16 +98,16 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """
     marked = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.min(label_col).cast("double").alias("label"))
     chosen = marked.orderBy(F.xxhash64(id_col), id_col).limit(max_labelled)
-    stats = statistics(F.col("text"))
     known = (docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
-             .select("label", *(c.alias(n) for n, c in stats.items())).repartition(8).cache())
+             .select("label", statistics(F.col("text")).alias("stats")).select("label", "stats.*").repartition(8).cache())
+    stats = known.columns[1:]
     counts = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
         known.unpersist()
         return RuleModel(3.0 if 1.0 in counts else -3.0 if 0.0 in counts else 0.0, [])
-    features = VectorAssembler(inputCols=list(stats), outputCol="features")
+    features = VectorAssembler(inputCols=stats, outputCol="features")
     trees = RandomForestClassifier(labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=7).fit(features.transform(known))
-    rules = [" and ".join(r) for r in tree_rules(trees.toDebugString, list(stats))]
+    rules = [" and ".join(r) for r in tree_rules(trees.toDebugString, stats)]
     # Documents under the same rules are alike to the model, which leaves few rows.
     alike = (known.select("label", F.array(*(F.expr(f"cast({r} as byte)") for r in rules)).alias("held"))
              .groupBy("held").agg(F.count("*").alias("n"), F.sum("label").alias("good")).toPandas())
