@@ -15,10 +15,9 @@ from cobble.sources.tables import read_table
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\x0c\r"
 
-# A line is removed when over MAX_DOCUMENTS different documents and over
-# MAX_SHARE of all documents of its host hold it.
+# A line is removed when over MAX_DOCUMENTS different documents of its host hold
+# it, however many documents the host has.
 MAX_DOCUMENTS = 10
-MAX_SHARE = 0.02
 
 # A document is rejected when fewer characters, or a smaller share of them, are left.
 MIN_CHARS = 50
@@ -51,7 +50,7 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                    max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
+                    max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """Counts and verdict for each document.
 
     Columns: ``id_col``, ``n_words``, ``word_chars``, ``n_symbols``,
@@ -72,10 +71,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lines = (rows.select("host", "doc", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
              .select("host", "doc", F.xxhash64(line).alias("hash"), F.length("line").alias("chars"), (line != "").alias("worded"))
              .filter("worded").groupBy("host", "doc", "hash").agg(F.max("chars").alias("chars")))
-    sizes = rows.groupBy("host").agg(F.approx_count_distinct("doc", 0.01).alias("documents"))
-    common = (lines.groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents)
-              .join(F.broadcast(sizes) if sizes.count() < 1_000_000 else sizes, "host")
-              .filter(F.col("n") > max_share * F.col("documents")).select("host", "hash"))
+    common = lines.groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents).select("host", "hash")
     removed = lines.join(common, ["host", "hash"]).groupBy("doc").agg(F.sum("chars").alias("removed"))
 
     def start():

@@ -110,6 +110,15 @@ def test_line_rules(spark):
     assert line_rules.text_counts("a #\n\na #\n \n") == (4, 4, 2, 1, 0)
 
 
+def test_recurring_lines_do_not_depend_on_the_size_of_the_host(spark):
+    footer = "All rights reserved by the owners of this site and their partners\n"
+    rows = [(i, footer + "Hello " + WORDS[i]) for i in range(11)] + [(i, prose(i, 12)) for i in range(100, 1100)]
+    for size in (20, len(rows)):
+        docs = frame(spark, rows[:size]).withColumn("source", F.lit("host"))
+        got = {r.doc_id: r for r in line_rules.judge_documents(docs).collect()}
+        assert not any(got[i].kept for i in range(11)) and all(got[i].kept for i in range(100, 109))
+
+
 def test_pseudonyms(spark):
     people = "Mrs. Anna Berg met Mr. Berg"
     data = ["ana.21@mail.example.org", "+1 (988) 555-2485", "42.144.35.254", "4041894974608795"]
