@@ -6,6 +6,7 @@ are removed, and a document that little is left of is rejected.
 
 from __future__ import annotations
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,9 @@ from cobble.sources.tables import read_table
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\x0c\r"
 
+# What doesn't tell lines apart: digits, and blanks but the line feed.
+IGNORED = b"0123456789 \t\x0b\x0c\r"
+
 # A line is removed when over MAX_DOCUMENTS different documents of its host hold
 # it, however many documents the host has.
 MAX_DOCUMENTS = 10
@@ -49,16 +53,39 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), letters, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words)
 
 
+def line_keys(text: str | None, host: str) -> list[int | None]:
+    """A 64-bit key for each line of ``text``: equal for lines of a host that differ only in case, digits and spaces.
+
+    Lines of nothing but digits and spaces have none.
+    """
+    lines = (text or "").lower().encode().translate(None, IGNORED).split(b"\n")
+    start = xxhash.xxh3_64_intdigest(host.encode())
+    return [int.from_bytes(xxhash.xxh3_64_digest(x, start), "big", signed=True) if x else None for x in lines]
+
+
+def without_lines(text: str | None, host: str, recurring: list | None) -> str | None:
+    """``text`` less every line whose key is in ``recurring``, and less the blank lines behind it."""
+    if not recurring:
+        return text
+    recurring, left, removed = set(recurring), [], False
+    for line, key in zip(text.split("\n"), line_keys(text, host)):
+        removed = key in recurring or removed and not line.strip(BLANKS)
+        if not removed:
+            left.append(line)
+    return "\n".join(left)
+
+
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                     max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """Counts and verdict for each document.
+    """Each document without its host's recurring lines, with counts and verdict.
 
     Columns: ``id_col``, ``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (too short or too
-    repetitive by itself), ``chars_left`` (outside lines that recur across the
-    host) and ``kept``.
+    ``n_dup_lines``, ``n_repeat_words`` (all of the whole text), ``base_failed``
+    (too short or too repetitive by itself), ``chars_left`` (length of the
+    text that is left), ``kept`` and ``text_col``, the text that is left.
 
-    Lines are compared in lower case without digits and spaces.
+    Lines are compared in lower case without digits and spaces, and every
+    occurrence of a recurring line is removed.
     Exact copies of a document count once, so being copied doesn't make its
     lines boilerplate. NULL hosts form one host. NULL and empty texts have no
     words and fail; repeated rows and NULL keys are judged one by one.
@@ -67,26 +94,30 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Whole texts are identified by hash, so the lines need no key of their own.
     rows = rows.withColumn("doc", F.xxhash64("host", F.coalesce("text", F.lit(""))))
 
-    line = F.translate(F.lower("line"), "0123456789" + BLANKS, "")
-    lines = (rows.select("host", "doc", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-             .select("host", "doc", F.xxhash64(line).alias("hash"), F.length("line").alias("chars"), (line != "").alias("worded"))
-             .filter("worded").groupBy("host", "doc", "hash").agg(F.max("chars").alias("chars")))
-    common = lines.groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents).select("host", "hash")
-    removed = lines.join(common, ["host", "hash"]).groupBy("doc").agg(F.sum("chars").alias("removed"))
+    def find_lines():
+        return lambda rows: (rows["doc"], [list({k for k in line_keys(*x) if k is not None}) for x in zip(rows["text"], rows["host"])])
+
+    lines = map_texts(rows.select("doc", "text", "host"), "doc long, lines array<long>", find_lines).select("doc", F.explode("lines").alias("line")).distinct()
+    common = lines.groupBy("line").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents).select("line")
+    recurring = lines.join(common, "line").groupBy("doc").agg(F.collect_list("line").alias("recurring"))
 
     def start():
-        return lambda rows: (rows["key"], rows["doc"], [len(t or "") for t in rows["text"]], *zip(*map(text_counts, rows["text"])))
+        def work(rows):
+            left = [*map(without_lines, rows["text"], rows["host"], rows["recurring"])]
+            return (rows["key"], *zip(*map(text_counts, rows["text"])), [len(t or "") for t in rows["text"]], [len(t or "") for t in left],
+                    [bool(x) for x in rows["recurring"]], left)
+
+        return work
 
     key = docs.schema[id_col].dataType.simpleString()
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    counted = map_texts(rows.select("key", "text", "doc"), f"`{id_col}` {key}, doc long, length long, " + ", ".join(f"{n} long" for n in names), start)
+    counted = map_texts(rows.join(recurring, "doc", "left").select("key", "text", "host", "recurring"),
+                        f"key {key}, " + ", ".join(f"{n} long" for n in [*names, "length", "chars_left"]) + ", cut boolean, left string", start)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    left = F.greatest(F.col("length") - F.coalesce("removed", F.lit(0)), F.lit(0))
-    enough = (left >= MIN_CHARS) & (left >= MIN_LEFT * F.col("length")) | F.col("removed").isNull()
-    return counted.join(removed, "doc", "left").select(
-        F.col(f"`{id_col}`"), *names, failed.alias("base_failed"), left.alias("chars_left"), (~failed & enough).alias("kept"))
+    enough = (F.col("chars_left") >= MIN_CHARS) & (F.col("chars_left") >= MIN_LEFT * F.col("length")) | ~F.col("cut")
+    return counted.select(F.col("key").alias(id_col), *names, failed.alias("base_failed"), "chars_left", (~failed & enough).alias("kept"), F.col("left").alias(text_col))
 
 
 def document_line_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Text counts of every document and whether it is kept."""
+    """Every document without recurring lines, its text counts and whether it is kept."""
     return judge_documents(read_table(spark, sf_dir, "documents"))

@@ -119,6 +119,15 @@ def test_recurring_lines_do_not_depend_on_the_size_of_the_host(spark):
         assert not any(got[i].kept for i in range(11)) and all(got[i].kept for i in range(100, 109))
 
 
+def test_recurring_lines_are_removed_wherever_they_stand(spark):
+    page = "\n\n".join(f"{n} comments" for n in range(100))
+    rows = [(i, f"{page}\n{WORDS[i]}") for i in range(4, 15)] + [(i, f"12 Comments\n\n{prose(i, 20)}\n7 comments\n\nEnd {WORDS[i]}\n") for i in range(20, 30)] + ODD
+    got = {r.doc_id: r for r in line_rules.judge_documents(frame(spark, rows)).collect()}
+    assert all((got[i].text, got[i].chars_left, got[i].kept) == (WORDS[i], len(WORDS[i]), False) for i in range(4, 15))
+    assert all(got[i].text == f"{prose(i, 20)}\nEnd {WORDS[i]}\n" and got[i].kept for i in range(20, 30))
+    assert got[1].text is None and got[3].text == "x" * 50_000
+
+
 def test_pseudonyms(spark):
     people = "Mrs. Anna Berg met Mr. Berg"
     data = ["ana.21@mail.example.org", "+1 (988) 555-2485", "42.144.35.254", "4041894974608795"]
