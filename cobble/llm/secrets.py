@@ -1,16 +1,18 @@
 """Secrets in texts: known formats, and strings that look random rather than written.
 
-Two character-pair models, one of random strings and one of ordinary
-identifiers, are counted over the corpus itself. Documents with secrets in a
-known format are the labelled samples: those values teach the first model, all
-their other long tokens the second.
-A token joins the findings when the first model explains it better by a margin.
+Two character-pair models, one of random strings and one of ordinary words and
+identifiers, are counted over the corpus itself: secrets in a known format teach
+the first, all other long tokens the second. Keys can also be random in another
+way than the known ones, so drawing every character alike is a second model of
+random strings, and the only one in a corpus without known secrets.
+A token joins the findings when a random model explains it better by a margin.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import string
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +28,9 @@ ASSIGN = re.compile(
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{16,}")
 
-# Runs of the characters that keys and identifiers are made of. Those of
-# TOKEN_LENGTH or more with a digit are judged; ordinary long words have none.
+# Runs of the characters that keys and identifiers are made of; all are judged.
 RUN = re.compile("[A-Za-z0-9+/_=-]{12,}")
-DIGITS = "0123456789"
-TOKEN_LENGTH = 16
+CHARACTERS = string.ascii_letters + string.digits + "+/_=-"
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 # How much likelier, per character (natural logarithm), a random string must be.
@@ -58,20 +58,30 @@ def known_spans(text: str) -> list[tuple[int, int, int, int]]:
     return found
 
 
+def free_runs(text: str, known: list):
+    """Matches of RUN that touch none of the ``known`` spans."""
+    spans, at, end = sorted((s, e) for s, _, e, _ in known), 0, 0
+    for m in RUN.finditer(text):
+        while at < len(spans) and spans[at][0] < m.end():
+            end, at = max(end, spans[at][1]), at + 1
+        if end <= m.start():
+            yield m
+
+
 def pairs(token: str) -> zip:
     """Neighbouring characters, with a line feed before the first."""
     return zip("\n" + token, token)
 
 
 def count_pairs(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(random, first, second, n)``: character pairs of known secrets and of the long tokens around them.
+    """``(random, first, second, n)``: character pairs of known secrets and of all other long tokens.
 
     At most some thousand rows, whatever the size of ``docs``.
     """
 
     def start():
         def work(rows):
-            counts = Counter()
+            counts, words = Counter(), Counter()
             for text in rows["text"]:
                 taken = set()
                 known = known_spans(text or "")
@@ -79,9 +89,10 @@ def count_pairs(docs: DataFrame, text_col: str = "text") -> DataFrame:
                     if value not in taken:
                         counts.update((True, *p) for p in pairs(text[value:end]))
                     taken.update(range(value, end))
-                for word, n in Counter(m[0] for m in RUN.finditer(text if known else "") if m.start() not in taken).items():
-                    for p in pairs(word):
-                        counts[False, *p] += n
+                words.update(m[0] for m in free_runs(text or "", known))
+            for word, n in words.items():
+                for p in pairs(word):
+                    counts[False, *p] += n
             return [*zip(*((*k, n) for k, n in counts.items()))] or [[], [], [], []]
 
         return work
@@ -90,19 +101,30 @@ def count_pairs(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return counted.groupBy("random", "first", "second").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, text_col: str = "text") -> dict[tuple[str, str], float]:
-    """Log-likelihood ratio, random against ordinary, of each character pair."""
+def train(docs: DataFrame, text_col: str = "text") -> dict[tuple[str, str], tuple[float, float]]:
+    """Log-likelihood ratios, random against ordinary, of each character pair: random like known secrets, and evenly random."""
     counts = {True: Counter(), False: Counter()}
     for random, first, second, n in count_pairs(docs, text_col).collect():
         counts[random][first, second] += n
-    alphabet = sorted({c for x in counts.values() for p in x for c in p})
+    # Behind a rare character the frequencies of single characters decide, and those start out even.
+    size, single = len(CHARACTERS), {}
+    for k, x in counts.items():
+        seen = Counter()
+        for (_, second), n in x.items():
+            seen[second] += n
+        single[k] = {c: (seen[c] + 0.5) / (seen.total() + 0.5 * size) for c in CHARACTERS}
     ratio = {}
-    for first in alphabet:
-        totals = {k: sum(x[first, c] for c in alphabet) for k, x in counts.items()}
-        for second in alphabet:
-            p = {k: (x[first, second] + 0.5) / (totals[k] + 0.5 * len(alphabet)) for k, x in counts.items()}
-            ratio[first, second] = math.log(p[True] / p[False])
-    return ratio if counts[True] else {}
+    for first in "\n" + CHARACTERS:
+        totals = {k: sum(x[first, c] for c in CHARACTERS) for k, x in counts.items()}
+        for second in CHARACTERS:
+            p = {k: (x[first, second] + 0.5 * size * single[k][second]) / (totals[k] + 0.5 * size) for k, x in counts.items()}
+            ratio[first, second] = math.log(p[True] / p[False]), math.log(1 / size / p[False])
+    return ratio
+
+
+def looks_random(token: str, ratio: dict) -> bool:
+    """Whether one of the random models explains ``token`` better by the margin."""
+    return max(map(sum, zip(*(ratio[p] for p in pairs(token))))) > MARGIN * len(token)
 
 
 def find_secrets(docs: DataFrame, ratio: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -112,17 +134,14 @@ def find_secrets(docs: DataFrame, ratio: dict, id_col: str = "doc_id", text_col:
     then by kind (assign, access, hex, random). Random spans never touch a span
     of a known format. NULL and empty texts have none; repeated rows and NULL
     keys give one row each; other columns are ignored. With an empty ``ratio``
-    (nothing to learn from) only known formats are found.
+    only known formats are found.
     """
     spark = docs.sparkSession
 
     def spans(text):
         found = known_spans(text)
-        for m in RUN.finditer(text) if ratio and any(d in text for d in DIGITS) else ():
-            start, end = m.span()
-            if end - start >= TOKEN_LENGTH and any(d in m[0] for d in DIGITS) and all(end <= s or e <= start for s, _, e, _ in found):
-                if sum(ratio.get(p, 0.0) for p in pairs(m[0])) > MARGIN * len(m[0]):
-                    found.append((start, 3, end, start))
+        if ratio:
+            found += [(m.start(), 3, m.end(), m.start()) for m in free_runs(text, found) if looks_random(m[0], ratio)]
         return [{"kind": KINDS[k], "start": s, "end": e} for s, k, e, _ in sorted(found)]
 
     def start():

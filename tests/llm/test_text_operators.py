@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -164,6 +165,21 @@ def test_secrets(spark):
     assert masked[91].text.startswith("token: short1") and masked[1].text is None
 
 
+def test_secrets_of_letters_only_and_without_known_ones(spark):
+    # Invented keys in the form of real ones.
+    r = random.Random(5)
+    keys = ["".join(r.choice(string.ascii_letters) for _ in range(n)) for n in (12, 16, 24, 40)]
+    letters = string.ascii_uppercase
+    words = lambda i: " ".join(letters[(i + n) % 26] + "".join(x) for n, x in enumerate(zip(*(prose(s + i, 30).split() for s in (0, 1000, 2000)))))
+    plain = [(i, words(i)) for i in range(10, 200)]
+    known = [(i, f"{words(i)} {''.join(r.choice('0123456789abcdef') for _ in range(40))}") for i in range(200, 240)]
+    for rows in (plain, plain + known):
+        docs = frame(spark, [(i, f"see {k} now") for i, k in enumerate(keys)] + rows)
+        got = {x.doc_id: [tuple(s) for s in x.spans] for x in secrets.find_secrets(docs, secrets.train(docs)).collect()}
+        assert [got[i] for i in range(4)] == [[("random", 4, 4 + len(k))] for k in keys]
+        assert not any(s[0] == "random" for i in range(10, 10 + len(rows)) for s in got[i])
+
+
 def test_url_rules(spark):
     urls = ["https://A.net/x", "http://b.example.net/en/1?q", "http://net", None, "no url", "http://x.example.com/de/a#b", "ftp://q.org/fr/", "http://q.org/free",
             "http://m.casino-win.example.com/en/1", "http://casinos.example.org/", "http://notnet/x"]
