@@ -4,8 +4,8 @@ Every rule is stored under its rarest literal word (the one that fewest urls
 hold). A url's own words fetch its candidate rules, and only those run their
 regular expression.
 
-A rule is a pattern over host and path (``*`` stands for any characters), such as
-``*casino*.example.com/``; with ``suffix`` it holds for the host and all
+A rule is a pattern over host and path (``*`` stands for any characters, before the
+first slash for those of the host), such as ``*casino*.example.com/``; with ``suffix`` it holds for the host and all
 subdomains and for every path that starts like it, as in ``example.com/de/``.
 """
 
@@ -33,8 +33,11 @@ BROADCAST_RULES = 200_000
 def compiled(rules: DataFrame) -> DataFrame:
     """``rules`` with ``pattern``, a regular expression, and ``words``, which every match holds whole."""
     text = F.regexp_replace("rule", r"([^\p{L}\p{N}*])", r"\\$1")
-    text = F.regexp_replace(text, r"\*+", ".*")
-    pattern = F.when(F.col("suffix"), F.concat(F.lit(r"(?s)^(.*\.)?"), text)).otherwise(F.concat(F.lit("(?s)^"), text, F.lit("$")))
+    # Wildcards before the first slash stay within the host; without a slash, one at the end also covers the path.
+    host = F.regexp_extract(text, r"(?s)^(?:[^/]*/|[^/]*?(?=\**$))", 0)
+    path = text.substr(F.length(host) + 1, F.length(text))
+    text = F.concat(F.regexp_replace(host, r"\*+", "[^/]*"), F.regexp_replace(path, r"\*+", ".*"))
+    pattern = F.when(F.col("suffix"), F.concat(F.lit(r"(?s)^([^/]*\.)?"), text)).otherwise(F.concat(F.lit("(?s)^"), text, F.lit("$")))
     # A word that touches a wildcard or an open end may be part of a longer one.
     ends = F.when(F.col("suffix"), F.concat(F.lit("."), "rule", F.lit("*"))).otherwise(F.concat(F.lit("."), "rule", F.lit(".")))
     words = F.regexp_extract_all(lower_ascii(ends), F.lit(r"(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])"), F.lit(0))

@@ -192,6 +192,15 @@ def test_url_rules(spark):
         6: ("org/fr/", "allow"), 7: (None, "allow"), 8: (None, "block"), 9: (None, "allow"), 10: (None, "allow")}
 
 
+def test_host_patterns_stay_within_the_host(spark):
+    urls = ["http://foo.com/go/www.shop.net/x", "http://news.example.com/film/casino-royale/review", "http://www.shop.net/x", "http://my.casino-royale.com/a/b",
+            "http://a.org/poker", "http://poker.org/a/b", "http://poker.org"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = spark.createDataFrame(url_rules.SITE_RULES + url_rules.PATTERN_RULES + [("*poker*", "block", False)], url_rules.RULE_SCHEMA)
+    got = {r.page_id: r.matched for r in url_rules.judge_urls(pages, rules).collect()}
+    assert got == {0: None, 1: None, 2: "net/", 3: "*casino-*/*", 4: None, 5: "*poker*", 6: "*poker*"}
+
+
 def test_quality_rules(spark):
     rows = [(i, prose(i, 80) if i % 4 else " ".join(w + "###" for w in prose(i, 80).split())) for i in range(400)]
     docs = frame(spark, rows + [(1000, None), (1001, "")])
