@@ -143,6 +143,23 @@ def test_pseudonyms(spark):
     assert got[10].text.endswith(f" met Mr. {family}.")
 
 
+def test_phone_formats_and_names_without_title(spark):
+    # Invented numbers and people.
+    phones = ["555-123-4567", "0171 1234567", "+33 1 23 45 67 89", "01 23 45 67 89", "(030) 123 4567", "020 7946 0958", "+44 (0)20 7946 0958", "030/1234567", "01711234567"]
+    plain = "On 01.02.2023 14:30 and 2023-01-02 we sold 1,234,567 of 100 200 300 at 0.1234567890, v1.2.3"
+    rows = [(i, f"Call {p}, now") for i, p in enumerate(phones, 10)] + [(30, plain), (31, "Berg said that Anna slept")]
+    people = "Mrs Anna Berg came. Berg said: Anna's hat is Berg's. Bergen is far. Mr O'Neil-Berg met O'Neil-Berg"
+    got = {r.doc_id: r for r in pseudonyms.pseudonymize(frame(spark, rows + [(32, people)]), "key").collect()}
+    for i, p in enumerate(phones, 10):
+        new = got[i].text[5:-5]
+        assert got[i].n_replaced == 1 and new != p and [c.isdigit() for c in new] == [c.isdigit() for c in p], (p, new)
+    assert [got[i].text for i in (30, 31)] == [t for _, t in rows[-2:]]
+    anna, berg = got[32].text.split()[1:3]
+    other = got[32].text.split()[-1]
+    assert got[32].text == f"Mrs {anna} {berg} came. {berg} said: {anna}'s hat is {berg}'s. Bergen is far. Mr {other} met {other}"
+    assert len({anna, berg, other, "Anna", "Berg", "O'Neil-Berg"}) == 6
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     units = spark.range(3000).select(F.concat(F.lit("female:N"), F.col("id")).alias("unit"))
     names = pseudonyms.assign_surrogates(units, "key")
