@@ -1,10 +1,11 @@
-"""A word-pair language model in compact sorted levels, and the texts' probabilities under it.
+"""A language model of words, pairs and triples in compact sorted levels, and the texts' probabilities under it.
 
-Both levels of the trie hold ascending numbers in Elias-Fano form: the upper
+All levels of the trie hold ascending numbers in Elias-Fano form: the upper
 halves as steps between buckets, the lower halves as 32-bit remainders. The
-first level holds the words' hashes with their counts, the second each context
-word's successors, numbered relative to the context. Probabilities of pairs are
-kept in one byte. Tasks map the files into memory and share their pages.
+first level holds the words' hashes, the second each word's successors, the
+third each pair's, numbered relative to what they follow. Every level has the
+counts of all its entries; those of pairs and triples take two bytes. Tasks map
+the files into memory and share their pages.
 """
 
 from __future__ import annotations
@@ -27,11 +28,13 @@ from cobble.sources.tables import read_table
 
 END = 0  # hash of the end token, and of the context before the first word
 
-# Pairs count from two occurrences on, between words with MIN_COUNT or more.
-MIN_COUNT, MIN_PAIRS, DISCOUNT = 10, 2, 0.75
+# What each count of a pair or triple gives up for words not seen in its place.
+DISCOUNT = 0.75
 
-# Steps of the one-byte logarithms: gains of pairs from GAIN_FROM up, backoff from 0 down.
-GAIN_STEP, GAIN_FROM, BACKOFF_STEP = 0.04, -1.0, 0.01
+# Counts in two bytes: exact below EXACT, then in steps of a 600th of a doubling.
+EXACT, STEPS = 2**15, 600
+
+NO_KEY = np.uint64(2**63 - 1)
 
 WORDS_AT_A_TIME = 2_000_000
 
@@ -44,10 +47,10 @@ class Level:
         # The i-th bucket's keys are lows[starts[i]:starts[i + 1]].
         self.starts = np.concatenate([[0], np.cumsum(steps, dtype=np.int64)]).astype(np.uint32 if len(lows) < 2**32 else np.int64)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Positions of ``keys``, -1 for those that are not there: successor search within each key's bucket."""
+    def search(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many numbers are below each of ``keys``, and whether the next is the key: successor search within its bucket."""
         if not len(self.lows):
-            return np.full(len(keys), -1)
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
         bucket = np.minimum((keys >> self.shift).astype(np.int64), len(self.starts) - 2)
         low = (keys & ((np.uint64(1) << self.shift) - np.uint64(1))).astype(np.uint32)
         at, end = self.starts[bucket].astype(np.int64), self.starts[bucket + 1].astype(np.int64)
@@ -57,13 +60,28 @@ class Level:
             less = self.lows[middle] < low[open_]
             at[open_] = np.where(less, middle + 1, at[open_])
             end[open_] = np.where(less, end[open_], middle)
-        found = (at < stop) & (self.lows[np.minimum(at, len(self.lows) - 1)] == low)
+        return at, (at < stop) & (self.lows[np.minimum(at, len(self.lows) - 1)] == low)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Positions of ``keys``, -1 for those that are not there."""
+        at, found = self.search(keys)
         return np.where(found, at, -1)
 
 
 def level_shift(universe_bits: int, n: int) -> int:
-    """Bits in the lower half of a key, 32 at most, for about one key a bucket."""
-    return max(0, min(32, universe_bits - max(0, n.bit_length() - 1)))
+    """Bits in the lower half of a key, 32 at most, for some 16 keys a bucket."""
+    return max(0, min(32, universe_bits - max(0, n.bit_length() - 5)))
+
+
+def short_counts(n: np.ndarray) -> np.ndarray:
+    """Counts in two bytes each."""
+    return np.where(n < EXACT, n, EXACT + np.rint(STEPS * np.log2(np.maximum(n, EXACT) / EXACT))).astype(np.uint16)
+
+
+def long_counts(codes: np.ndarray) -> np.ndarray:
+    """The counts that ``short_counts`` has packed."""
+    codes = codes.astype(np.float64)
+    return np.where(codes < EXACT, codes, EXACT * 2 ** (np.maximum(codes - EXACT, 0) / STEPS))
 
 
 def write_level(keys: DataFrame, payload: str, kind: str, shift: int, buckets: int, path: str) -> None:
@@ -79,7 +97,7 @@ def write_level(keys: DataFrame, payload: str, kind: str, shift: int, buckets: i
             key = key ^ np.uint64(1 << 63)  # back from signed order
             bucket, sizes = np.unique(key >> np.uint64(shift), return_counts=True)
             low = (key & np.uint64((1 << shift) - 1)).astype(np.uint32)
-            packed = low, bucket.astype(np.uint64), sizes.astype(np.uint32), value.astype(kind)
+            packed = low, bucket.astype(np.uint64), sizes.astype(np.uint32), short_counts(value) if kind == "uint16" else value.astype(kind)
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in packed], ["lows", "buckets", "sizes", "payload"])
 
     signed = keys.select(F.col("key").bitwiseXOR(F.lit(-(2**63))).alias("key"), F.col(payload).alias("payload"))
@@ -104,23 +122,41 @@ def mapped(path: str, kind) -> np.ndarray:
 class Trie:
     """The levels of a model that was trained with ``train``, as tasks read them."""
 
-    def __init__(self, name: str, meta: dict, levels: int = 2):
+    def __init__(self, name: str, meta: dict, levels: int = 3):
         file = lambda part: SparkFiles.get(f"{name}.{part}")
+        level = lambda part: Level(mapped(file(f"{part}.lows"), np.uint32), mapped(file(f"{part}.steps"), np.uint32), meta[f"{part}_shift"])
         self.total, self.distinct = meta["total"], meta["distinct"]
-        self.words = Level(mapped(file("words.lows"), np.uint32), mapped(file("words.steps"), np.uint32), meta["word_shift"])
-        self.counts = mapped(file("words.payload"), np.int64)
+        self.words, self.counts = level("words"), mapped(file("words.payload"), np.int64)
+        self.end = self.words.find(np.array([END], np.uint64))
         if levels > 1:
-            self.pairs = Level(mapped(file("pairs.lows"), np.uint32), mapped(file("pairs.steps"), np.uint32), meta["pair_shift"])
-            self.gains = mapped(file("pairs.payload"), np.uint8)
-            self.contexts = Level(mapped(file("contexts.lows"), np.uint32), mapped(file("contexts.steps"), np.uint32), meta["context_shift"])
-            self.backoff = mapped(file("contexts.payload"), np.uint8)
-
-    def pair_keys(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """``context * distinct + word`` for neighbouring frequent words, else the largest number."""
-        before = np.concatenate([[-1], words[:-1]])
-        often = counts >= MIN_COUNT
-        good = often & np.concatenate([[False], often[:-1]])
-        return np.where(good, before.astype(np.uint64) * np.uint64(self.distinct) + words.astype(np.uint64), np.uint64(2**63 - 1))
+            self.pairs, self.pair_counts = level("pairs"), mapped(file("pairs.payload"), np.uint16)
+        if levels > 2:
+            self.triples, self.triple_counts = level("triples"), mapped(file("triples.payload"), np.uint16)
+
+    def keys(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """``before * distinct + word``, or NO_KEY where either is unknown."""
+        keys = before.astype(np.uint64) * np.uint64(self.distinct) + words.astype(np.uint64)
+        return np.where((before >= 0) & (words >= 0), keys, NO_KEY)
+
+    def words_before(self, words: np.ndarray) -> np.ndarray:
+        """The word before each one; the end token before a text's first."""
+        return np.concatenate([self.end, words[:-1]])
+
+    def pairs_before(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """The pair before each word; none (-1) before a text's first."""
+        return np.where(self.words_before(words) == self.end, -1, np.concatenate([[-1], pairs[:-1]]))
+
+    def follow(self, level: Level, counts: np.ndarray, before: np.ndarray, seen: np.ndarray, words: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``level`` of ``words`` behind ``before``, which occurred ``seen`` times, and their probabilities there.
+
+        What the discount takes from all successors is dealt out by the probabilities ``lower``.
+        """
+        at = level.find(self.keys(before, words))
+        n = long_counts(counts[np.maximum(at, 0)]) * (at >= 0) if len(counts) else np.zeros(len(at))
+        first = np.maximum(before, 0).astype(np.uint64) * np.uint64(self.distinct)
+        successors = level.search(first + np.uint64(self.distinct))[0] - level.search(first)[0]
+        p = (np.maximum(n - DISCOUNT, 0) + DISCOUNT * successors * lower) / np.maximum(seen, 1)
+        return at, np.where((before >= 0) & (successors > 0), p, lower)
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number and count of each token; -1 and 0 for unknown ones."""
@@ -164,7 +200,7 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[str, dict]:
 
     The files go to a new folder in the shared checkpoint folder, and Spark
     copies them to every executor; they take about 16 bytes a distinct word and
-    9 a pair.
+    7 a distinct pair or triple.
     """
     spark = texts.sparkSession
     texts = texts.select(F.col(text_col).alias("text"))
@@ -173,7 +209,7 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[str, dict]:
     meta = {"distinct": size["distinct"], "total": size["total"]}
     # Remainders have 32 bits, so hashes are cut to what buckets and remainders hold.
     spread = max(0, 64 - 32 - max(8, meta["distinct"].bit_length()))
-    meta |= {"spread": spread, "word_shift": 32}
+    meta |= {"spread": spread, "words_shift": 32}
     name = f"model-{uuid.uuid4().hex}"
     folder = run_folder(spark, "language-model")
 
@@ -184,34 +220,25 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[str, dict]:
 
     store("words", words.select(F.shiftrightunsigned("key", spread).alias("key"), "n"), "n", "int64", 32, 1 << (32 - spread))
 
-    def count_pairs(batches):
-        trie = Trie(name, meta, levels=1)
-        for block in token_blocks(batches):
-            keys = trie.pair_keys(*trie.look_up(block >> np.uint64(spread)))
-            yield counted(keys[keys < np.uint64(2**63 - 1)])
-
-    pairs = stored(texts.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_PAIRS))
-    context = F.expr(f"key div {max(1, meta['distinct'])}")
-    masses = pairs.groupBy(context.alias("context")).agg(F.sum(F.col("n") - DISCOUNT).alias("mass"))
-
-    def weigh(batches):
-        trie = Trie(name, meta, levels=1)
-        for b in batches:
-            key, n, mass = (b.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-            seen = trie.counts[key // meta["distinct"]]
-            back = np.maximum(1 - mass / seen, 1e-3)
-            single = (trie.counts[key % meta["distinct"]] + 1) / (meta["total"] + meta["distinct"] + 1)
-            gain = np.log10(((n - DISCOUNT) / seen + back * single) / single)
-            codes = [np.clip(np.rint((gain - GAIN_FROM) / GAIN_STEP), 0, 255), np.clip(np.rint(-np.log10(back) / BACKOFF_STEP), 0, 255)]
-            yield pa.RecordBatch.from_arrays([pa.array(key), *(pa.array(c.astype(np.int64)) for c in codes)], ["key", "gain", "backoff"])
-
-    weighed = stored(pairs.withColumn("context", context).join(masses, "context").select("key", "n", "mass").mapInArrow(weigh, "key long, gain long, backoff long"))
-    contexts = weighed.groupBy(context.alias("key")).agg(F.max("backoff").alias("backoff"))
-    bits = meta["distinct"].bit_length()
-    for level, rows, payload, universe in (("pairs", weighed, "gain", 2 * bits), ("contexts", contexts, "backoff", bits)):
-        shift = max(level_shift(universe, rows.count()), 0)
-        meta[f"{level[:-1]}_shift"] = shift
-        store(level, rows, payload, "uint8", shift, (1 << (universe - shift)) + 1)
+    def count(levels):
+        def run(batches):
+            trie = Trie(name, meta, levels)
+            for block in token_blocks(batches):
+                words, _ = trie.look_up(block >> np.uint64(spread))
+                keys = trie.keys(trie.words_before(words), words)
+                if levels == 2:
+                    keys = trie.keys(trie.pairs_before(words, trie.pairs.find(keys)), words)
+                yield counted(keys[keys < NO_KEY])
+
+        return stored(texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+
+    before = meta["distinct"]
+    for levels, level in ((1, "pairs"), (2, "triples")):
+        rows = count(levels)
+        n, universe = rows.count(), before.bit_length() + meta["distinct"].bit_length()
+        meta[f"{level}_shift"] = shift = level_shift(universe, n)
+        store(level, rows, "n", "uint16", shift, (1 << (universe - shift)) + 1)
+        before = n
     return name, meta
 
 
@@ -219,15 +246,15 @@ def score_texts(docs: DataFrame, model: tuple[str, dict], id_col: str = "doc_id"
     """``(id_col, n_tokens, n_known, train_tokens, base_score, score)`` for each row of ``docs``.
 
     Scores are log10 probabilities of the whole text and its end: ``base_score``
-    by single tokens with one added to each count, ``score`` by pairs that back
-    off to single tokens. NULL and empty texts have one token, the end; repeated
+    by single tokens with one added to each count, ``score`` by the two words
+    before each one, mixed with pairs and single tokens. NULL and empty texts have one token, the end; repeated
     rows and NULL keys give one row each; other columns are ignored.
     """
     name, meta = model
 
     def run(batches):
         trie = Trie(name, meta)
-        share = np.log10(float(meta["total"] + meta["distinct"] + 1))
+        share = float(meta["total"] + meta["distinct"] + 1)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
@@ -235,16 +262,16 @@ def score_texts(docs: DataFrame, model: tuple[str, dict], id_col: str = "doc_id"
                 sizes = np.array([len(t) for t in tokens])
                 first = np.cumsum(sizes) - sizes
                 words, counts = trie.look_up(np.fromiter((x for t in tokens for x in t), np.uint64, sizes.sum()) >> np.uint64(meta["spread"]))
-                single = np.log10(counts + 1.0) - share
-                keys = trie.pair_keys(words, counts)
-                pair = trie.pairs.find(keys)
-                before = trie.contexts.find(np.concatenate([[0], np.maximum(words[:-1], 0)]).astype(np.uint64))
-                change = np.where(before >= 0, trie.backoff[np.maximum(before, 0)] * -BACKOFF_STEP if len(trie.backoff) else 0.0, 0.0)
-                change = np.where(pair >= 0, trie.gains[np.maximum(pair, 0)] * GAIN_STEP + GAIN_FROM if len(trie.gains) else 0.0, change)
-                change[first] = 0.0  # a text's first word has no context
+                single = (counts + 1.0) / share
+                before = trie.words_before(words)
+                seen = trie.counts[np.maximum(before, 0)] if len(trie.counts) else before
+                pairs, double = trie.follow(trie.pairs, trie.pair_counts, before, seen, words, single)
+                before = trie.pairs_before(words, pairs)
+                seen = long_counts(trie.pair_counts[np.maximum(before, 0)]) if len(trie.pair_counts) else before
+                _, triple = trie.follow(trie.triples, trie.triple_counts, before, seen, words, double)
                 add = lambda x: pa.array(np.add.reduceat(x, first))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(sizes), add((counts > 0).astype(np.int64)), pa.array(np.full(len(sizes), meta["total"])), add(single), add(single + change)],
+                    [rows.column(0), pa.array(sizes), add((counts > 0).astype(np.int64)), pa.array(np.full(len(sizes), meta["total"])), add(np.log10(single)), add(np.log10(triple))],
                     [id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     key = docs.schema[id_col].dataType.simpleString()

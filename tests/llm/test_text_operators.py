@@ -240,3 +240,27 @@ def test_language_model(spark):
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), len(words), total) and r.base_score == pytest.approx(base)
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
+
+
+def test_language_model_counts_all_pairs_and_triples(spark):
+    rows = [(i, prose(i % 20, 30)) for i in range(25)] + [(30, "once only here"), (31, "")]
+    counts = [Counter(), Counter(), Counter(), Counter()]
+    for _, text in rows:
+        words = [None, *text.split(), None]
+        for n in (1, 2, 3):
+            counts[n].update(tuple(words[i:i + n]) for i in range(n == 1, len(words) - n + 1))
+    size = sum(counts[1].values()) + len(counts[1]) + 1
+
+    def probability(words):
+        if len(words) == 1:
+            return (counts[1][words] + 1) / size
+        after = [n for k, n in counts[len(words)].items() if k[:-1] == words[:-1]]
+        lower = probability(words[1:])
+        return (max(counts[len(words)][words] - 0.75, 0) + 0.75 * len(after) * lower) / sum(after) if after else lower
+
+    asked = rows + [(40, "once only kaber unknown here once")]
+    model = language_model.train(frame(spark, rows).repartition(3))
+    got = {r.doc_id: r.score for r in language_model.score_texts(frame(spark, asked), model).collect()}
+    for i, text in asked:
+        words = [None, *text.split(), None]
+        assert got[i] == pytest.approx(sum(math.log10(probability(tuple(words[max(0, k - 2):k + 1]))) for k in range(1, len(words))))
