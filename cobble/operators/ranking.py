@@ -34,7 +34,7 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= k)
 
 
-def _by_range(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+def by_range(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     """Range-partition and sort by ``order``. Without an explicit partition
     count, adaptive execution may merge small ranges (keeping their order)."""
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
@@ -52,7 +52,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     are checkpointed so that both passes read the same rows. ``order`` must be
     total for the numbering to be repeatable.
     """
-    ranged = _by_range(df, order, partitions)
+    ranged = by_range(df, order, partitions)
     ranged = checkpointed(ranged.withColumn("_rid", F.monotonically_increasing_id()))
     counts = sorted(ranged.groupBy(F.shiftright("_rid", 33).alias("p")).count().collect())
     flat, running = [], 0
@@ -88,7 +88,7 @@ def group_positions(df: DataFrame, group: str, order: list[Column], name: str =
     must be total within a group.
     """
     keys = [F.col(group).asc_nulls_first(), *order]
-    ranged = checkpointed(_by_range(df, keys, partitions).withColumn("_rid", F.monotonically_increasing_id()))
+    ranged = checkpointed(by_range(df, keys, partitions).withColumn("_rid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_pid", F.shiftright("_rid", 33))
     runs = ranged.groupBy("_pid", group).agg(F.count("*").alias("_n"), F.min("_rid").alias("_first"))
     earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

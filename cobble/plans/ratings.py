@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cobble.operators.dedup import latest_per_key
 from cobble.operators.joins import broadcast_if_small
-from cobble.operators.folds import doubling_fold, ordered_list
+from cobble.operators.folds import doubling_fold, ordered_list, running_fold
 from cobble.operators.setops import pair_join
 from cobble.plans.listings import LISTINGS_CATEGORIZE_SQL, LISTINGS_CLEAN_SQL, categorize, cleaned
 from cobble.session import run_folder
@@ -180,3 +180,22 @@ USER_ORDERED_FOLD_SQL = f"""WITH {_CURRENT_SQL},
 o AS (SELECT *, count(*) OVER (PARTITION BY user_id) - row_number() OVER (PARTITION BY user_id ORDER BY rated_at, item_id) AS after
       FROM current)
 SELECT user_id, count(*) AS n, sum(rating * pow(2.0, after)) AS value FROM o GROUP BY 1"""
+
+
+def product_rating_trend(spark: SparkSession, base: str, keep: float = 0.9, add: float = 0.1) -> DataFrame:
+    """Which products get better or worse: per product a running rating in which
+    recent ratings weigh more, its lowest and highest value so far, and the plain mean.
+
+    The running rating starts with the first rating; each later one moves it to
+    ``keep`` * running + ``add`` * rating. Ratings are taken by time, then user.
+    """
+    rated = running_fold(current(spark, base), "item_id", ["rated_at", "user_id"], "rating", keep, add)
+    return rated.groupBy("item_id").agg(
+        F.count("*").alias("ratings"), F.avg("rating").alias("mean_rating"), F.max_by("running", F.struct("rated_at", "user_id")).alias("running_rating"),
+        F.min("running").alias("lowest"), F.max("running").alias("highest"))
+
+
+PRODUCT_RATING_TREND_SQL = f"""WITH {_CURRENT_SQL},
+l AS (SELECT item_id, avg(rating) AS mean_rating, list(rating ORDER BY rated_at, user_id) AS r FROM current GROUP BY 1),
+s AS (SELECT item_id, mean_rating, list_transform(range(1, len(r) + 1), lambda i: list_reduce(r[1:i], lambda a, x: 0.9 * a + 0.1 * x)) AS s FROM l)
+SELECT item_id, len(s) AS ratings, mean_rating, CAST(s[-1] AS DOUBLE) AS running_rating, list_min(s) AS lowest, list_max(s) AS highest FROM s"""
