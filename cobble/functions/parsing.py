@@ -1,4 +1,4 @@
-"""Lenient parsing of numbers held as text."""
+"""Lenient parsing of numbers held as text, and numbers as readable text."""
 
 from __future__ import annotations
 
@@ -61,3 +61,16 @@ def percent_half_up(count: str, total: int, digits: int = 2) -> Column:
     num = F.col(count).cast("long") * F.lit(2 * 100 * scale) + F.lit(int(total))
     quotient = F.call_function("div", num, F.lit(2 * int(total)))
     return quotient / F.lit(float(scale))
+
+
+def change_percent(now: Column, before: Column) -> Column:
+    """The change from ``before`` to ``now`` in percent of ``before``, rounded half away
+    from zero to one decimal; NULL when ``before`` is 0. Whole numbers only, computed exactly."""
+    wide, change = before.cast("decimal(38,0)"), (now - before).cast("decimal(20,0)")
+    tenths = F.call_function("div", 2000 * F.abs(change) + F.abs(wide), F.nullif(2 * F.abs(wide), F.lit(0)))
+    return F.signum(change * F.signum(wide)) * tenths / F.lit(10.0)
+
+
+def counted_label(count, change) -> Column:
+    """``'12,345 (+3.2%)'``: a whole number in groups of three digits and its change; without the bracket where that is NULL."""
+    return F.concat(F.format_string("%,d", _col(count)), F.when(_col(change).isNull(), "").otherwise(F.format_string(" (%+.1f%%)", _col(change))))

@@ -46,6 +46,30 @@ def apply_per_group(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame],
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
+def apply_in_order(df: DataFrame, handler: type, keys: list[str], order: list[str], schema: str) -> DataFrame:
+    """The rows that ``handler`` makes of each group's rows, which it is given in ``order``.
+
+    ``handler`` is the class of a Python table function: for each group Spark makes an
+    object, calls ``eval(row)`` with each row and ``terminate()`` behind the last; both may
+    yield tuples matching ``schema``. Rows stream through it, so a group's size is no matter as
+    long as the object itself stays small.
+    """
+    return F.udtf(handler, returnType=schema)(df.asTable().partitionBy(*keys).orderBy(*order))
+
+
+def apply_to_buckets(left: DataFrame, right: DataFrame, key: str, fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+                     schema: str, rows: int = 50_000) -> DataFrame:
+    """``fn`` over the rows of two tables that share a bucket of keys, as two pandas frames.
+
+    All rows of a key are in one bucket, and a bucket has about ``rows`` rows of both
+    tables. A bucket is held whole in one task, so no single key may have very many rows.
+    """
+    buckets = 1 + (left.count() + right.count()) // rows
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_bucket")
+    left, right = (df.select("*", bucket).groupBy("_bucket") for df in (left, right))
+    return left.cogroup(right).applyInPandas(fn, schema)
+
+
 def custom_aggregate(df: DataFrame, keys: list[str], value: str, zero: Callable[[], object],
                      seq_op: Callable, comb_op: Callable, finish: Callable[[object], tuple],
                      schema: str) -> DataFrame:
