@@ -10,7 +10,7 @@ rank formula.
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,6 +49,17 @@ def roc_auc(scored: DataFrame, label: str, score: str) -> float | None:
     return float(ev.evaluate(scored.select(F.col(label).cast("double").alias(label), score)))
 
 
+def roc_auc_by(scored: DataFrame, groups: list[str], label: str, score: str) -> DataFrame:
+    """``(groups..., auc)``: the same area for each group, from the counts of each distinct score.
+
+    Each positive row counts the negative ones scored lower, and half of those scored alike.
+    """
+    counts = scored.groupBy(*groups, score).agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n"))
+    lower = F.sum("n").over(Window.partitionBy(*groups).orderBy(score)) - F.col("n") / 2
+    won = counts.withColumn("won", F.col("p") * lower).groupBy(*groups).agg(F.sum("won").alias("won"), F.sum("p").alias("p"), F.sum("n").alias("n"))
+    return won.select(*groups, F.try_divide("won", F.col("p") * F.col("n")).alias("auc"))
+
+
 def regression_summary(scored: DataFrame, label: str, prediction: str) -> DataFrame:
     """One row: rows, RMSE and R squared around the rows' own mean label."""
     err = F.col(label) - F.col(prediction)
