@@ -5,7 +5,8 @@ halves as steps between buckets, the lower halves as 32-bit remainders. The
 first level holds the words' hashes, the second each word's successors, the
 third each pair's, numbered relative to what they follow. Every level has the
 counts of all its entries; those of pairs and triples take two bytes. Tasks map
-the files into memory and share their pages.
+the files into memory and share their pages, in the shared folder itself where
+that is mounted.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import uuid
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,16 +86,26 @@ def long_counts(codes: np.ndarray) -> np.ndarray:
 
 
 def write_level(keys: DataFrame, payload: str, kind: str, shift: int, buckets: int, path: str) -> None:
-    """Write ``(key, payload)`` rows in ascending order as files under ``path``.
+    """Write ``(key, payload)`` rows in ascending order as files under ``path``, the payloads of equal keys added up.
 
-    Tasks sort and pack ranges of keys; the planner only appends the packed ranges.
+    Tasks sort and pack ranges of keys, and a key is in one range; the planner only appends the packed ranges.
     """
 
-    def pack(batches):
+    def merged(batches):
+        last, value = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            key, value = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            key = key.view(np.uint64) if key.dtype == np.int64 else key.astype(np.uint64)
-            key = key ^ np.uint64(1 << 63)  # back from signed order
+            key, value = (np.concatenate([a, batch.column(i).to_numpy()]) for i, a in enumerate((last, value)))
+            if len(key):
+                first = np.flatnonzero(np.diff(key, prepend=key[0] ^ 1))
+                key, value = key[first], np.add.reduceat(value, first)
+                # The last key may go on in the next batch.
+                yield key[:-1], value[:-1]
+                last, value = key[-1:], value[-1:]
+        yield last, value
+
+    def pack(batches):
+        for key, value in merged(batches):
+            key = key.view(np.uint64) ^ np.uint64(1 << 63)  # back from signed order
             bucket, sizes = np.unique(key >> np.uint64(shift), return_counts=True)
             low = (key & np.uint64((1 << shift) - 1)).astype(np.uint32)
             packed = low, bucket.astype(np.uint64), sizes.astype(np.uint32), short_counts(value) if kind == "uint16" else value.astype(kind)
@@ -103,7 +114,7 @@ def write_level(keys: DataFrame, payload: str, kind: str, shift: int, buckets: i
     signed = keys.select(F.col("key").bitwiseXOR(F.lit(-(2**63))).alias("key"), F.col(payload).alias("payload"))
     packed = signed.orderBy("key").mapInArrow(pack, "lows binary, buckets binary, sizes binary, payload binary")
     steps = np.zeros(buckets, np.uint32)
-    files, path = FileSystem.from_uri(re.sub("^file:/(?!/)", "file:///", path))
+    files, path = opened(path)
     files.create_dir(os.path.dirname(path))
     with files.open_output_stream(f"{path}.lows") as lows, files.open_output_stream(f"{path}.payload") as values:
         for part in packed.toLocalIterator():
@@ -123,7 +134,7 @@ class Trie:
     """The levels of a model that was trained with ``train``, as tasks read them."""
 
     def __init__(self, name: str, meta: dict, levels: int = 3):
-        file = lambda part: SparkFiles.get(f"{name}.{part}")
+        file = lambda part: f"{name}.{part}" if os.path.isabs(name) else SparkFiles.get(f"{name}.{part}")
         level = lambda part: Level(mapped(file(f"{part}.lows"), np.uint32), mapped(file(f"{part}.steps"), np.uint32), meta[f"{part}_shift"])
         self.total, self.distinct = meta["total"], meta["distinct"]
         self.words, self.counts = level("words"), mapped(file("words.payload"), np.int64)
@@ -188,23 +199,28 @@ def counted(keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
 
 
-def stored(counts: DataFrame) -> DataFrame:
-    """``counts`` as a table in the shared folder: columns pack far better than checkpointed rows."""
+def stored(counts: DataFrame) -> tuple[DataFrame, str]:
+    """``counts`` as a table in the shared folder, and its path: columns pack far better than checkpointed rows."""
     path = run_folder(counts.sparkSession, "counts")
-    counts.write.parquet(path)
-    return counts.sparkSession.read.parquet(path)
+    counts.write.option("compression", "zstd").parquet(path)
+    return counts.sparkSession.read.parquet(path), path
+
+
+def opened(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a path and the path in it."""
+    return FileSystem.from_uri(re.sub("^file:/(?!/)", "file:///", uri))
 
 
 def train(texts: DataFrame, text_col: str = "text") -> tuple[str, dict]:
     """Count all of ``texts`` and store the model; returns its name and sizes.
 
-    The files go to a new folder in the shared checkpoint folder, and Spark
-    copies them to every executor; they take about 16 bytes a distinct word and
-    7 a distinct pair or triple.
+    The files go to a new folder in the shared checkpoint folder. Tasks read them
+    there if it is a mounted folder; else Spark copies them to every executor. They take
+    about 16 bytes a distinct word and 7 a distinct pair or triple.
     """
     spark = texts.sparkSession
     texts = texts.select(F.col(text_col).alias("text"))
-    words = stored(texts.mapInArrow(lambda b: map(counted, token_blocks(b)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    words, table = stored(texts.mapInArrow(lambda b: map(counted, token_blocks(b)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     size = words.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
     meta = {"distinct": size["distinct"], "total": size["total"]}
     # Remainders have 32 bits, so hashes are cut to what buckets and remainders hold.
@@ -212,13 +228,20 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[str, dict]:
     meta |= {"spread": spread, "words_shift": 32}
     name = f"model-{uuid.uuid4().hex}"
     folder = run_folder(spark, "language-model")
+    files, inside = opened(folder)
+    mounted = isinstance(files, LocalFileSystem)
+    name = f"{inside}/{name}" if mounted else name
 
-    def store(level, keys, payload, kind, shift, buckets):
-        write_level(keys, payload, kind, shift, buckets, f"{folder}/{name}.{level}")
-        for part in ("lows", "steps", "payload"):
-            spark.sparkContext.addFile(f"{folder}/{name}.{level}.{part}")
+    def store(level, keys, payload, kind, shift, buckets, table):
+        path = f"{folder}/{os.path.basename(name)}.{level}"
+        write_level(keys, payload, kind, shift, buckets, path)
+        for part in () if mounted else ("lows", "steps", "payload"):
+            spark.sparkContext.addFile(f"{path}.{part}")
+        # The counts have been written by this run and are not needed any more.
+        counts, inside = opened(table)
+        counts.delete_dir(inside)
 
-    store("words", words.select(F.shiftrightunsigned("key", spread).alias("key"), "n"), "n", "int64", 32, 1 << (32 - spread))
+    store("words", words.select(F.shiftrightunsigned("key", spread).alias("key"), "n"), "n", "int64", 32, 1 << (32 - spread), table)
 
     def count(levels):
         def run(batches):
@@ -230,14 +253,15 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[str, dict]:
                     keys = trie.keys(trie.pairs_before(words, trie.pairs.find(keys)), words)
                 yield counted(keys[keys < NO_KEY])
 
-        return stored(texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+        # Each task's own counts; the sort that packs them brings equal keys together.
+        return stored(texts.mapInArrow(run, "key long, n long"))
 
     before = meta["distinct"]
     for levels, level in ((1, "pairs"), (2, "triples")):
-        rows = count(levels)
+        rows, table = count(levels)
         n, universe = rows.count(), before.bit_length() + meta["distinct"].bit_length()
         meta[f"{level}_shift"] = shift = level_shift(universe, n)
-        store(level, rows, "n", "uint16", shift, (1 << (universe - shift)) + 1)
+        store(level, rows, "n", "uint16", shift, (1 << (universe - shift)) + 1, table)
         before = n
     return name, meta
 
