@@ -17,13 +17,13 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobble.llm.texts import LOWER_ASCII, held_out, words_of
+from cobble.llm.repeated_passages import word_hashes
+from cobble.llm.texts import LOWER_ASCII, ROWS_AT_A_TIME, held_out
 from cobble.session import run_folder
 from cobble.sources.tables import read_table
 
@@ -85,10 +85,11 @@ def long_counts(codes: np.ndarray) -> np.ndarray:
     return np.where(codes < EXACT, codes, EXACT * 2 ** (np.maximum(codes - EXACT, 0) / STEPS))
 
 
-def write_level(keys: DataFrame, payload: str, kind: str, shift: int, buckets: int, path: str) -> None:
+def write_level(keys: DataFrame, payload: str, kind: str, shift: int, buckets: int, path: str, before: int = 0, distinct: int = 1) -> None:
     """Write ``(key, payload)`` rows in ascending order as files under ``path``, the payloads of equal keys added up.
 
     Tasks sort and pack ranges of keys, and a key is in one range; the planner only appends the packed ranges.
+    Of keys ``context * distinct + word`` it also keeps how many words follow each of ``before`` contexts.
     """
 
     def merged(batches):
@@ -108,21 +109,27 @@ def write_level(keys: DataFrame, payload: str, kind: str, shift: int, buckets: i
             key = key.view(np.uint64) ^ np.uint64(1 << 63)  # back from signed order
             bucket, sizes = np.unique(key >> np.uint64(shift), return_counts=True)
             low = (key & np.uint64((1 << shift) - 1)).astype(np.uint32)
-            packed = low, bucket.astype(np.uint64), sizes.astype(np.uint32), short_counts(value) if kind == "uint16" else value.astype(kind)
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in packed], ["lows", "buckets", "sizes", "payload"])
+            packed = [low, bucket.astype(np.uint64), sizes.astype(np.uint32), short_counts(value) if kind == "uint16" else value.astype(kind)]
+            contexts, words = np.unique(key // np.uint64(distinct), return_counts=True) if before else (key[:0], sizes[:0])
+            packed += [contexts.astype(np.uint64), words.astype(np.uint32)]
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in packed], parts)
 
+    parts = ["lows", "buckets", "sizes", "payload", "contexts", "words"]
     signed = keys.select(F.col("key").bitwiseXOR(F.lit(-(2**63))).alias("key"), F.col(payload).alias("payload"))
-    packed = signed.orderBy("key").mapInArrow(pack, "lows binary, buckets binary, sizes binary, payload binary")
-    steps = np.zeros(buckets, np.uint32)
+    packed = signed.orderBy("key").mapInArrow(pack, ", ".join(f"{p} binary" for p in parts))
+    steps, followers = np.zeros(buckets, np.uint32), np.zeros(before, np.uint32)
     files, path = opened(path)
     files.create_dir(os.path.dirname(path))
     with files.open_output_stream(f"{path}.lows") as lows, files.open_output_stream(f"{path}.payload") as values:
         for part in packed.toLocalIterator():
             lows.write(part["lows"])
             values.write(part["payload"])
-            np.add.at(steps, np.frombuffer(part["buckets"], np.uint64).astype(np.int64), np.frombuffer(part["sizes"], np.uint32))
-    with files.open_output_stream(f"{path}.steps") as out:
-        out.write(steps.tobytes())
+            # A bucket or context may go on in the next range, but is only once in each.
+            steps[np.frombuffer(part["buckets"], np.uint64).astype(np.int64)] += np.frombuffer(part["sizes"], np.uint32)
+            followers[np.frombuffer(part["contexts"], np.uint64).astype(np.int64)] += np.frombuffer(part["words"], np.uint32)
+    for name, numbers in (("steps", steps), ("followers", followers)):
+        with files.open_output_stream(f"{path}.{name}") as out:
+            out.write(numbers.tobytes())
 
 
 def mapped(path: str, kind) -> np.ndarray:
@@ -141,8 +148,10 @@ class Trie:
         self.end = self.words.find(np.array([END], np.uint64))
         if levels > 1:
             self.pairs, self.pair_counts = level("pairs"), mapped(file("pairs.payload"), np.uint16)
+            self.word_followers = mapped(file("pairs.followers"), np.uint32)
         if levels > 2:
             self.triples, self.triple_counts = level("triples"), mapped(file("triples.payload"), np.uint16)
+            self.pair_followers = mapped(file("triples.followers"), np.uint32)
 
     def keys(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
         """``before * distinct + word``, or NO_KEY where either is unknown."""
@@ -157,15 +166,14 @@ class Trie:
         """The pair before each word; none (-1) before a text's first."""
         return np.where(self.words_before(words) == self.end, -1, np.concatenate([[-1], pairs[:-1]]))
 
-    def follow(self, level: Level, counts: np.ndarray, before: np.ndarray, seen: np.ndarray, words: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def follow(self, level: Level, counts: np.ndarray, followers: np.ndarray, before: np.ndarray, seen: np.ndarray, words: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``level`` of ``words`` behind ``before``, which occurred ``seen`` times, and their probabilities there.
 
         What the discount takes from all successors is dealt out by the probabilities ``lower``.
         """
         at = level.find(self.keys(before, words))
         n = long_counts(counts[np.maximum(at, 0)]) * (at >= 0) if len(counts) else np.zeros(len(at))
-        first = np.maximum(before, 0).astype(np.uint64) * np.uint64(self.distinct)
-        successors = level.search(first + np.uint64(self.distinct))[0] - level.search(first)[0]
+        successors = followers[np.maximum(before, 0)].astype(np.float64) if len(followers) else np.zeros(len(at))
         p = (np.maximum(n - DISCOUNT, 0) + DISCOUNT * successors * lower) / np.maximum(seen, 1)
         return at, np.where((before >= 0) & (successors > 0), p, lower)
 
@@ -175,22 +183,25 @@ class Trie:
         return words, np.where(words >= 0, self.counts[np.maximum(words, 0)] if len(self.counts) else 0, 0)
 
 
-def tokens_of(text: str | None) -> list[int]:
-    """Hashes of the words of ``text``, A-Z in lower case, and of the end token."""
-    return [*map(xxhash.xxh3_64_intdigest, (text or "").encode().translate(LOWER_ASCII).split()), END]
+def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of ``texts``, A-Z in lower case, an end token behind each text, and the texts' numbers of tokens."""
+    encoded = [(t or "").encode() for t in texts]
+    words, starts = word_hashes(b"\n".join(encoded).translate(LOWER_ASCII))
+    ends = np.searchsorted(starts, np.cumsum([len(e) + 1 for e in encoded]))
+    return np.insert(words, ends, END), np.diff(ends, prepend=0) + 1
 
 
 def token_blocks(batches, column: str = "text"):
     """Token hashes of the texts, about WORDS_AT_A_TIME at once."""
-    block = []
+    held = []
     for batch in batches:
-        for text in batch.column(column):
-            block += tokens_of(text.as_py())
-            if len(block) >= WORDS_AT_A_TIME:
-                yield np.array(block, np.uint64)
-                block = []
-    if block:
-        yield np.array(block, np.uint64)
+        for at in range(0, batch.num_rows, ROWS_AT_A_TIME):
+            held.append(tokens_of(batch.column(column).slice(at, ROWS_AT_A_TIME).to_pylist())[0])
+            if sum(map(len, held)) >= WORDS_AT_A_TIME:
+                yield np.concatenate(held)
+                held = []
+    if held:
+        yield np.concatenate(held)
 
 
 def counted(keys: np.ndarray) -> pa.RecordBatch:
@@ -216,7 +227,7 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[str, dict]:
 
     The files go to a new folder in the shared checkpoint folder. Tasks read them
     there if it is a mounted folder; else Spark copies them to every executor. They take
-    about 16 bytes a distinct word and 7 a distinct pair or triple.
+    about 20 bytes a distinct word, 11 a distinct pair and 7 a distinct triple.
     """
     spark = texts.sparkSession
     texts = texts.select(F.col(text_col).alias("text"))
@@ -232,10 +243,10 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[str, dict]:
     mounted = isinstance(files, LocalFileSystem)
     name = f"{inside}/{name}" if mounted else name
 
-    def store(level, keys, payload, kind, shift, buckets, table):
+    def store(level, keys, payload, kind, shift, buckets, table, before=0):
         path = f"{folder}/{os.path.basename(name)}.{level}"
-        write_level(keys, payload, kind, shift, buckets, path)
-        for part in () if mounted else ("lows", "steps", "payload"):
+        write_level(keys, payload, kind, shift, buckets, path, before, meta["distinct"])
+        for part in () if mounted else ("lows", "steps", "payload", "followers"):
             spark.sparkContext.addFile(f"{path}.{part}")
         # The counts have been written by this run and are not needed any more.
         counts, inside = opened(table)
@@ -261,7 +272,7 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[str, dict]:
         rows, table = count(levels)
         n, universe = rows.count(), before.bit_length() + meta["distinct"].bit_length()
         meta[f"{level}_shift"] = shift = level_shift(universe, n)
-        store(level, rows, "n", "uint16", shift, (1 << (universe - shift)) + 1, table)
+        store(level, rows, "n", "uint16", shift, (1 << (universe - shift)) + 1, table, before)
         before = n
     return name, meta
 
@@ -280,19 +291,18 @@ def score_texts(docs: DataFrame, model: tuple[str, dict], id_col: str = "doc_id"
         trie = Trie(name, meta)
         share = float(meta["total"] + meta["distinct"] + 1)
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                rows = batch.slice(start, 256)
-                tokens = [tokens_of(t.as_py()) for t in rows.column(1)]
-                sizes = np.array([len(t) for t in tokens])
+            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                rows = batch.slice(start, ROWS_AT_A_TIME)
+                tokens, sizes = tokens_of(rows.column(1).to_pylist())
                 first = np.cumsum(sizes) - sizes
-                words, counts = trie.look_up(np.fromiter((x for t in tokens for x in t), np.uint64, sizes.sum()) >> np.uint64(meta["spread"]))
+                words, counts = trie.look_up(tokens >> np.uint64(meta["spread"]))
                 single = (counts + 1.0) / share
                 before = trie.words_before(words)
                 seen = trie.counts[np.maximum(before, 0)] if len(trie.counts) else before
-                pairs, double = trie.follow(trie.pairs, trie.pair_counts, before, seen, words, single)
+                pairs, double = trie.follow(trie.pairs, trie.pair_counts, trie.word_followers, before, seen, words, single)
                 before = trie.pairs_before(words, pairs)
                 seen = long_counts(trie.pair_counts[np.maximum(before, 0)]) if len(trie.pair_counts) else before
-                _, triple = trie.follow(trie.triples, trie.triple_counts, before, seen, words, double)
+                _, triple = trie.follow(trie.triples, trie.triple_counts, trie.pair_followers, before, seen, words, double)
                 add = lambda x: pa.array(np.add.reduceat(x, first))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array(sizes), add((counts > 0).astype(np.int64)), pa.array(np.full(len(sizes), meta["total"])), add(np.log10(single)), add(np.log10(triple))],
