@@ -37,7 +37,7 @@ EXACT, STEPS = 2**15, 600
 
 NO_KEY = np.uint64(2**63 - 1)
 
-WORDS_AT_A_TIME = 2_000_000
+WORDS_AT_A_TIME = 4_000_000
 
 
 class Level:
