@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cobble.llm.repeated_passages import word_hashes
 from cobble.llm.texts import LOWER_ASCII, ROWS_AT_A_TIME, held_out
-from cobble.session import run_folder
+from cobble.session import checkpointed, run_folder
 from cobble.sources.tables import read_table
 
 END = 0  # hash of the end token, and of the context before the first word
@@ -37,7 +37,12 @@ EXACT, STEPS = 2**15, 600
 
 NO_KEY = np.uint64(2**63 - 1)
 
-WORDS_AT_A_TIME = 4_000_000
+WORDS_AT_A_TIME = 2_000_000
+
+# Keys that a task sorts at once, and the sample that decides where their ranges end:
+# about so many tokens, of which every 50th key is looked at.
+RANGE_KEYS = 3_000_000
+SAMPLE_TOKENS, SAMPLED = 2_000_000, 50
 
 
 class Level:
@@ -85,53 +90,93 @@ def long_counts(codes: np.ndarray) -> np.ndarray:
     return np.where(codes < EXACT, codes, EXACT * 2 ** (np.maximum(codes - EXACT, 0) / STEPS))
 
 
-def write_level(keys: DataFrame, payload: str, kind: str, shift: int, buckets: int, path: str, before: int = 0, distinct: int = 1) -> None:
-    """Write ``(key, payload)`` rows in ascending order as files under ``path``, the payloads of equal keys added up.
+PARTS = ["lows", "buckets", "sizes", "payload", "contexts", "words"]
+
+
+def packed(key: np.ndarray, value: np.ndarray, shift: int, kind: str, distinct: int | None = None) -> pa.RecordBatch:
+    """Distinct ascending keys and their counts, packed for a level's files.
 
-    Tasks sort and pack ranges of keys, and a key is in one range; the planner only appends the packed ranges.
-    Of keys ``context * distinct + word`` it also keeps how many words follow each of ``before`` contexts.
+    Of keys ``context * distinct + word`` it also says how many words follow each context.
     """
+    bucket, sizes = np.unique(key >> np.uint64(shift), return_counts=True)
+    low = (key & np.uint64((1 << shift) - 1)).astype(np.uint32)
+    contexts, words = np.unique(key // np.uint64(distinct), return_counts=True) if distinct else (key[:0], sizes[:0])
+    numbers = [low, bucket.astype(np.uint64), sizes.astype(np.uint32), short_counts(value) if kind == "uint16" else value.astype(kind), contexts.astype(np.uint64), words.astype(np.uint32)]
+    return pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in numbers], PARTS)
 
-    def merged(batches):
-        last, value = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            key, value = (np.concatenate([a, batch.column(i).to_numpy()]) for i, a in enumerate((last, value)))
-            if len(key):
-                first = np.flatnonzero(np.diff(key, prepend=key[0] ^ 1))
-                key, value = key[first], np.add.reduceat(value, first)
-                # The last key may go on in the next batch.
-                yield key[:-1], value[:-1]
-                last, value = key[-1:], value[-1:]
-        yield last, value
 
-    def pack(batches):
-        for key, value in merged(batches):
-            key = key.view(np.uint64) ^ np.uint64(1 << 63)  # back from signed order
-            bucket, sizes = np.unique(key >> np.uint64(shift), return_counts=True)
-            low = (key & np.uint64((1 << shift) - 1)).astype(np.uint32)
-            packed = [low, bucket.astype(np.uint64), sizes.astype(np.uint32), short_counts(value) if kind == "uint16" else value.astype(kind)]
-            contexts, words = np.unique(key // np.uint64(distinct), return_counts=True) if before else (key[:0], sizes[:0])
-            packed += [contexts.astype(np.uint64), words.astype(np.uint32)]
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in packed], parts)
-
-    parts = ["lows", "buckets", "sizes", "payload", "contexts", "words"]
-    signed = keys.select(F.col("key").bitwiseXOR(F.lit(-(2**63))).alias("key"), F.col(payload).alias("payload"))
-    packed = signed.orderBy("key").mapInArrow(pack, ", ".join(f"{p} binary" for p in parts))
+def write_level(ranges: DataFrame, buckets: int, path: str, before: int = 0) -> None:
+    """Write packed ranges of keys, in ascending order, as files under ``path``.
+
+    Tasks have sorted and packed the keys; the planner only appends their ranges.
+    ``before`` is the number of contexts.
+    """
     steps, followers = np.zeros(buckets, np.uint32), np.zeros(before, np.uint32)
     files, path = opened(path)
     files.create_dir(os.path.dirname(path))
     with files.open_output_stream(f"{path}.lows") as lows, files.open_output_stream(f"{path}.payload") as values:
-        for part in packed.toLocalIterator():
+        for part in ranges.toLocalIterator():
             lows.write(part["lows"])
             values.write(part["payload"])
             # A bucket or context may go on in the next range, but is only once in each.
             steps[np.frombuffer(part["buckets"], np.uint64).astype(np.int64)] += np.frombuffer(part["sizes"], np.uint32)
             followers[np.frombuffer(part["contexts"], np.uint64).astype(np.int64)] += np.frombuffer(part["words"], np.uint32)
-    for name, numbers in (("steps", steps), ("followers", followers)):
+    for name, numbers in (("steps", steps), ("followers", short_counts(followers))):
         with files.open_output_stream(f"{path}.{name}") as out:
             out.write(numbers.tobytes())
 
 
+def sorted_words(words: DataFrame, spread: int) -> DataFrame:
+    """The words' counts in packed ranges, in order of their hashes."""
+    def pack(batches):
+        for batch in batches:
+            key, value = (c.to_numpy() for c in batch.columns)
+            yield packed(key.view(np.uint64), value, 32, "int64")
+
+    # Cut hashes have no sign; equal ones are one word.
+    cut = words.groupBy(F.shiftrightunsigned("key", spread).alias("key")).agg(F.sum("n").alias("n"))
+    return cut.orderBy("key").mapInArrow(pack, ", ".join(f"{p} binary" for p in PARTS))
+
+
+def sorted_keys(texts: DataFrame, keys_of, shift: int, distinct: int, tokens: int) -> DataFrame:
+    """Packed ranges of all keys that ``keys_of()`` finds in the texts' tokens, with their counts.
+
+    Each task counts its own texts and cuts the keys at common edges. A key's counts then
+    meet in the task of its range, which holds about ``RANGE_KEYS`` keys. The edges come from a sample of the texts.
+    """
+    def draw(batches):
+        find = keys_of()
+        for block in token_blocks(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(find(block)[::SAMPLED].view(np.int64))], ["key"])
+
+    drawn = texts.sample(min(1.0, SAMPLE_TOKENS / max(tokens, 1)), seed=1).mapInArrow(draw, "key long").toPandas()["key"].to_numpy().astype(np.uint64)
+    ranges = 1 + tokens // RANGE_KEYS
+    edges = np.unique(np.quantile(drawn, np.arange(1, ranges) / ranges, method="lower")) if len(drawn) else drawn
+
+    def count(batches):
+        find = keys_of()
+        for block in token_blocks(batches):
+            key, n = np.unique(find(block), return_counts=True)
+            cuts = np.searchsorted(key, edges)
+            rows = [(i, np.diff(k, prepend=k[:1]).astype("<u8" if k[-1] - k[0] >> np.uint64(32) else "<u4").tobytes(), int(k[0]), m.astype("<u4").tobytes())
+                    for i, (k, m) in enumerate(zip(np.split(key, cuts), np.split(n, cuts))) if len(k)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.int64(), pa.binary()))], ["range", "steps", "first", "n"])
+
+    def merge(batches):
+        keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for batch in batches:
+            for steps, first, n in zip(*(c.to_pylist() for c in batch.columns[1:])):
+                counts.append(np.frombuffer(n, "<u4").astype(np.int64))
+                keys.append(np.cumsum(np.frombuffer(steps, f"<u{len(steps) // len(counts[-1])}"), dtype=np.uint64) + np.uint64(first))
+        key, at = np.unique(np.concatenate(keys), return_inverse=True)
+        if len(key):
+            yield packed(key, np.bincount(at, np.concatenate(counts)).astype(np.int64), shift, "uint16", distinct)
+
+    counted = texts.mapInArrow(count, "range int, steps binary, first long, n binary")
+    return counted.repartitionById(len(edges) + 1, "range").mapInArrow(merge, ", ".join(f"{p} binary" for p in PARTS))
+
+
 def mapped(path: str, kind) -> np.ndarray:
     """A file's numbers, mapped into memory."""
     return np.memmap(path, kind, "r") if os.path.getsize(path) else np.empty(0, kind)
@@ -148,10 +193,10 @@ class Trie:
         self.end = self.words.find(np.array([END], np.uint64))
         if levels > 1:
             self.pairs, self.pair_counts = level("pairs"), mapped(file("pairs.payload"), np.uint16)
-            self.word_followers = mapped(file("pairs.followers"), np.uint32)
+            self.word_followers = mapped(file("pairs.followers"), np.uint16)
         if levels > 2:
             self.triples, self.triple_counts = level("triples"), mapped(file("triples.payload"), np.uint16)
-            self.pair_followers = mapped(file("triples.followers"), np.uint32)
+            self.pair_followers = mapped(file("triples.followers"), np.uint16)
 
     def keys(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
         """``before * distinct + word``, or NO_KEY where either is unknown."""
@@ -173,7 +218,7 @@ class Trie:
         """
         at = level.find(self.keys(before, words))
         n = long_counts(counts[np.maximum(at, 0)]) * (at >= 0) if len(counts) else np.zeros(len(at))
-        successors = followers[np.maximum(before, 0)].astype(np.float64) if len(followers) else np.zeros(len(at))
+        successors = long_counts(followers[np.maximum(before, 0)]) if len(followers) else np.zeros(len(at))
         p = (np.maximum(n - DISCOUNT, 0) + DISCOUNT * successors * lower) / np.maximum(seen, 1)
         return at, np.where((before >= 0) & (successors > 0), p, lower)
 
@@ -210,13 +255,6 @@ def counted(keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
 
 
-def stored(counts: DataFrame) -> tuple[DataFrame, str]:
-    """``counts`` as a table in the shared folder, and its path: columns pack far better than checkpointed rows."""
-    path = run_folder(counts.sparkSession, "counts")
-    counts.write.option("compression", "zstd").parquet(path)
-    return counts.sparkSession.read.parquet(path), path
-
-
 def opened(uri: str) -> tuple[FileSystem, str]:
     """The file system of a path and the path in it."""
     return FileSystem.from_uri(re.sub("^file:/(?!/)", "file:///", uri))
@@ -227,53 +265,52 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[str, dict]:
 
     The files go to a new folder in the shared checkpoint folder. Tasks read them
     there if it is a mounted folder; else Spark copies them to every executor. They take
-    about 20 bytes a distinct word, 11 a distinct pair and 7 a distinct triple.
+    about 18 bytes a distinct word, 9 a distinct pair and 7 a distinct triple.
     """
     spark = texts.sparkSession
     texts = texts.select(F.col(text_col).alias("text"))
-    words, table = stored(texts.mapInArrow(lambda b: map(counted, token_blocks(b)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    words = checkpointed(texts.mapInArrow(lambda b: map(counted, token_blocks(b)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     size = words.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
     meta = {"distinct": size["distinct"], "total": size["total"]}
     # Remainders have 32 bits, so hashes are cut to what buckets and remainders hold.
-    spread = max(0, 64 - 32 - max(8, meta["distinct"].bit_length()))
+    spread = max(1, 64 - 32 - max(8, meta["distinct"].bit_length()))
     meta |= {"spread": spread, "words_shift": 32}
-    name = f"model-{uuid.uuid4().hex}"
     folder = run_folder(spark, "language-model")
     files, inside = opened(folder)
     mounted = isinstance(files, LocalFileSystem)
-    name = f"{inside}/{name}" if mounted else name
+    name = f"{inside}/model" if mounted else f"model-{uuid.uuid4().hex}"
 
-    def store(level, keys, payload, kind, shift, buckets, table, before=0):
+    def store(level, ranges, buckets, before=0):
         path = f"{folder}/{os.path.basename(name)}.{level}"
-        write_level(keys, payload, kind, shift, buckets, path, before, meta["distinct"])
+        write_level(ranges, buckets, path, before)
         for part in () if mounted else ("lows", "steps", "payload", "followers"):
             spark.sparkContext.addFile(f"{path}.{part}")
-        # The counts have been written by this run and are not needed any more.
-        counts, inside = opened(table)
-        counts.delete_dir(inside)
 
-    store("words", words.select(F.shiftrightunsigned("key", spread).alias("key"), "n"), "n", "int64", 32, 1 << (32 - spread), table)
+    store("words", sorted_words(words, spread), 1 << (32 - spread))
 
-    def count(levels):
-        def run(batches):
+    def keys_of(levels):
+        def start():
             trie = Trie(name, meta, levels)
-            for block in token_blocks(batches):
+
+            def find(block):
                 words, _ = trie.look_up(block >> np.uint64(spread))
                 keys = trie.keys(trie.words_before(words), words)
                 if levels == 2:
                     keys = trie.keys(trie.pairs_before(words, trie.pairs.find(keys)), words)
-                yield counted(keys[keys < NO_KEY])
+                return keys[keys < NO_KEY]
+
+            return find
 
-        # Each task's own counts; the sort that packs them brings equal keys together.
-        return stored(texts.mapInArrow(run, "key long, n long"))
+        return start
 
-    before = meta["distinct"]
+    # There are no more pairs or triples than tokens.
+    before, tokens = meta["distinct"], meta["total"]
     for levels, level in ((1, "pairs"), (2, "triples")):
-        rows, table = count(levels)
-        n, universe = rows.count(), before.bit_length() + meta["distinct"].bit_length()
-        meta[f"{level}_shift"] = shift = level_shift(universe, n)
-        store(level, rows, "n", "uint16", shift, (1 << (universe - shift)) + 1, table, before)
-        before = n
+        universe = before.bit_length() + meta["distinct"].bit_length()
+        meta[f"{level}_shift"] = shift = level_shift(universe, tokens)
+        store(level, sorted_keys(texts, keys_of(levels), shift, meta["distinct"], tokens), (1 << (universe - shift)) + 1, before)
+        # Two bytes for each.
+        before = files.get_file_info(f"{inside}/{os.path.basename(name)}.{level}.payload").size // 2
     return name, meta
 
 
