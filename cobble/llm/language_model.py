@@ -41,7 +41,7 @@ WORDS_AT_A_TIME = 2_000_000
 
 # Keys that a task sorts at once, and the sample that decides where their ranges end:
 # about so many tokens, of which every 50th key is looked at.
-RANGE_KEYS = 3_000_000
+RANGE_KEYS = 1_000_000
 SAMPLE_TOKENS, SAMPLED = 2_000_000, 50
 
 
