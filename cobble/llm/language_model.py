@@ -111,19 +111,29 @@ def write_level(ranges: DataFrame, buckets: int, path: str, before: int = 0) ->
     Tasks have sorted and packed the keys; the planner only appends their ranges.
     ``before`` is the number of contexts.
     """
-    steps, followers = np.zeros(buckets, np.uint32), np.zeros(before, np.uint32)
+    steps = np.zeros(buckets, np.uint32)
     files, path = opened(path)
     files.create_dir(os.path.dirname(path))
-    with files.open_output_stream(f"{path}.lows") as lows, files.open_output_stream(f"{path}.payload") as values:
+    # The context that the ranges have come to, and its followers so far.
+    at, so_far = 0, 0
+    with (files.open_output_stream(f"{path}.lows") as lows, files.open_output_stream(f"{path}.payload") as values,
+          files.open_output_stream(f"{path}.followers") as followers):
         for part in ranges.toLocalIterator():
             lows.write(part["lows"])
             values.write(part["payload"])
             # A bucket or context may go on in the next range, but is only once in each.
             steps[np.frombuffer(part["buckets"], np.uint64).astype(np.int64)] += np.frombuffer(part["sizes"], np.uint32)
-            followers[np.frombuffer(part["contexts"], np.uint64).astype(np.int64)] += np.frombuffer(part["words"], np.uint32)
-    for name, numbers in (("steps", steps), ("followers", short_counts(followers))):
-        with files.open_output_stream(f"{path}.{name}") as out:
-            out.write(numbers.tobytes())
+            contexts = np.frombuffer(part["contexts"], np.uint64).astype(np.int64)
+            if len(contexts):
+                numbers = np.zeros(contexts[-1] - at + 1, np.uint32)
+                numbers[0] = so_far
+                numbers[contexts - at] += np.frombuffer(part["words"], np.uint32)
+                followers.write(short_counts(numbers[:-1]).tobytes())
+                at, so_far = int(contexts[-1]), numbers[-1]
+        if before:
+            followers.write(short_counts(np.array([so_far])).tobytes() + bytes(2 * (before - at - 1)))
+    with files.open_output_stream(f"{path}.steps") as out:
+        out.write(steps.tobytes())
 
 
 def sorted_words(words: DataFrame, spread: int) -> DataFrame:
