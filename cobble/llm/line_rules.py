@@ -81,8 +81,8 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Columns: ``id_col``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words`` (all of the whole text), ``base_failed``
-    (too short or too repetitive by itself), ``chars_left`` (length of the
-    text that is left), ``kept`` and ``text_col``, the text that is left.
+    (too short or too repetitive by itself), ``kept``, ``chars_left`` (length of the
+    text that is left) and ``text_col``, the text that is left.
 
     Lines are compared in lower case without digits and spaces, and every
     occurrence of a recurring line is removed.
@@ -115,7 +115,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         f"key {key}, " + ", ".join(f"{n} long" for n in [*names, "length", "chars_left"]) + ", cut boolean, left string", start)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     enough = (F.col("chars_left") >= MIN_CHARS) & (F.col("chars_left") >= MIN_LEFT * F.col("length")) | ~F.col("cut")
-    return counted.select(F.col("key").alias(id_col), *names, failed.alias("base_failed"), "chars_left", (~failed & enough).alias("kept"), F.col("left").alias(text_col))
+    return counted.select(F.col("key").alias(id_col), *names, failed.alias("base_failed"), (~failed & enough).alias("kept"), "chars_left", F.col("left").alias(text_col))
 
 
 def document_line_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
