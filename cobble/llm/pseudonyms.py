@@ -9,6 +9,8 @@ other or with data of the corpus are drawn again.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,7 +92,9 @@ def surrogate(key: str):
     address = F.concat_ws(".", 240 + byte(0) % 15, byte(1), byte(2), byte(3))
     # The country code stays, or the zero before an area code.
     code = F.regexp_extract("value", r"^(\+\d{1,3}(?=\D)|\(?0)?", 0)
-    phone = F.concat(code, like(value.substr(F.length(code) + 1, F.length(value))))
+    # A form with more numbers than surrogates gets longer ones.
+    longer = F.when(attempt > 4, F.substring(digits, F.lit(41), attempt - 4)).otherwise("")
+    phone = F.concat(code, like(value.substr(F.length(code) + 1, F.length(value))), longer)
     # Card numbers keep their first digit and end in a valid check digit.
     body = F.concat(F.substring("value", 1, 1), like(F.expr("substring(value, 2, length(value) - 2)")))
     doubled = F.aggregate(F.split(F.reverse(F.regexp_replace(body, "[^0-9]", "")), ""), F.struct(F.lit(0).alias("sum"), F.lit(2).alias("by")),
@@ -153,6 +157,10 @@ def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     return clean.select("row", "text", F.lit(0).alias("n_replaced")).unionByName(replaced).toDF(id_col, text_col, "n_replaced")
 
 
-def document_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with its personal data replaced."""
-    return pseudonymize(read_table(spark, sf_dir, "documents"), key="corpus")
+def document_pseudonyms(spark: SparkSession, sf_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced.
+
+    Who knows ``key`` can compute the surrogates of guessed names. Without one, a new
+    random key is used and forgotten; pass your own secret to get the same surrogates again.
+    """
+    return pseudonymize(read_table(spark, sf_dir, "documents"), key or token_hex(32))

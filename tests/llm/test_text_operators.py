@@ -264,3 +264,11 @@ def test_language_model_counts_all_pairs_and_triples(spark):
     for i, text in asked:
         words = [None, *text.split(), None]
         assert got[i] == pytest.approx(sum(math.log10(probability(tuple(words[max(0, k - 2):k + 1]))) for k in range(1, len(words))))
+
+
+def test_a_form_with_more_numbers_than_surrogates(spark):
+    # Invented numbers: 60,000 of five free digits, of which surrogates have 59,049.
+    n = F.col("id") + 10_000
+    units = spark.range(60_000).select(F.concat(F.lit("phone:+1 "), F.substring(n.cast("string"), 1, 2), F.lit(" "), F.substring(n.cast("string"), 3, 3)).alias("unit"))
+    got = pseudonyms.assign_surrogates(units, "key").agg(F.count("*"), F.count_distinct("unit"), F.count_distinct("surrogate")).first()
+    assert tuple(got) == (60_000,) * 3
