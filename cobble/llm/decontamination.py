@@ -59,9 +59,18 @@ def shingled(texts: DataFrame, width: int) -> DataFrame:
     return texts.withColumn("shingles", F.transform(F.array(words), lambda w: F.when(F.size(w) >= width, hashed(w)))[0]).drop("text")
 
 
+# Where runs of equal values start in a sorted array, and its size; then each run's values with their number.
+NUMBERED = """
+transform(array(sort_array({0})), s ->
+  transform(array(filter(sequence(0, size(s)), i -> i = 0 or i = size(s) or get(s, i) <> get(s, i - 1))), starts ->
+    flatten(transform(slice(starts, 1, size(starts) - 1), (at, run) ->
+      transform(sequence(0, get(starts, run + 1) - at - 1), n -> xxhash64(get(s, at), n)))))[0])[0]
+"""
+
+
 def numbered(shingles: str):
     """Shingles as a set in which the second, third ... occurrence of one stands for itself."""
-    return F.expr(f"transform(array(sort_array({shingles})), s -> transform(s, (h, i) -> xxhash64(h, i - array_position(s, h))))[0]")
+    return F.expr(NUMBERED.format(shingles))
 
 
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",

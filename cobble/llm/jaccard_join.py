@@ -165,6 +165,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Two documents link when their n-gram sets have ``percent`` of their joint
     members in common; ``component_id`` is the smallest id that links lead to.
+    Ids are whole numbers.
     NULL, empty and wordless texts have no n-grams and link with nothing. Rows
     with equal ids count as one document in links; rows with NULL ids get the
     component of their text's copies, or NULL. Other columns are ignored.

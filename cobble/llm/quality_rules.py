@@ -67,19 +67,23 @@ def tree_rules(trees: str, names: list[str]) -> list[tuple[str, ...]]:
 
 
 class RuleModel:
-    """Weighted rules; ``score`` compiles them into a column expression."""
+    """Weighted rules; ``probability`` compiles them into a column expression."""
 
     def __init__(self, intercept: float, rules: list[tuple[float, str]]):
         self.intercept, self.rules = intercept, rules
 
-    def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """``docs`` with ``score`` (0 to 1). NULL and empty texts get one too; no row is lost or added."""
+    def probability(self, text: Column) -> Column:
+        """How likely a text has label 1 (0 to 1), NULL and empty texts included."""
         def total(stats):
             # Each comparison reads "name sign number".
             holds = lambda rule: reduce(lambda a, b: a & b, (compared(stats, *c.split()) for c in rule.split(" and ")))
             return reduce(lambda a, b: a + b, (F.when(holds(r), w).otherwise(0.0) for w, r in self.rules), F.lit(self.intercept))
 
-        return docs.withColumn("score", 1 / (1 + F.exp(-bound(statistics(F.col(text_col)), total))))
+        return 1 / (1 + F.exp(-bound(statistics(text), total)))
+
+    def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """``docs`` with ``score``, in place of any column of that name; no row is lost or added."""
+        return docs.withColumn("score", self.probability(F.col(text_col)))
 
 
 def compared(stats: Column, name: str, sign: str, number: str) -> Column:

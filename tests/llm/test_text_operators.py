@@ -211,11 +211,11 @@ def test_url_rules(spark):
 
 def test_host_patterns_stay_within_the_host(spark):
     urls = ["http://foo.com/go/www.shop.net/x", "http://news.example.com/film/casino-royale/review", "http://www.shop.net/x", "http://my.casino-royale.com/a/b",
-            "http://a.org/poker", "http://poker.org/a/b", "http://poker.org"]
+            "http://a.org/zebra", "http://zebra.org/a/b", "http://zebra.org"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    rules = spark.createDataFrame(url_rules.SITE_RULES + url_rules.PATTERN_RULES + [("*poker*", "block", False)], url_rules.RULE_SCHEMA)
+    rules = spark.createDataFrame(url_rules.SITE_RULES + url_rules.PATTERN_RULES + [("*zebra*", "block", False)], url_rules.RULE_SCHEMA)
     got = {r.page_id: r.matched for r in url_rules.judge_urls(pages, rules).collect()}
-    assert got == {0: None, 1: None, 2: "net/", 3: "*casino-*/*", 4: None, 5: "*poker*", 6: "*poker*"}
+    assert got == {0: None, 1: None, 2: "net/", 3: "*^casino^*", 4: None, 5: "*zebra*", 6: "*zebra*"}
 
 
 def test_quality_rules(spark):
