@@ -33,7 +33,7 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality model learned from ``labels``."""
     model = quality_rules.fit(docs, read_table(spark, sf_dir, "labels"))
-    return model.score(docs).filter(F.col("score") >= quality_rules.PASS_SCORE).select(docs.columns)
+    return docs.filter(model.probability(F.col("text")) >= quality_rules.PASS_SCORE)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
