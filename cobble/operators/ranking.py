@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,15 +56,12 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     """
     ranged = by_range(df, order, partitions)
     ranged = checkpointed(ranged.withColumn("_rid", F.monotonically_increasing_id()))
-    counts = sorted(ranged.groupBy(F.shiftright("_rid", 33).alias("p")).count().collect())
-    flat, running = [], 0
-    for p, c in counts:
-        flat += [F.lit(p), F.lit(running)]
-        running += c
-    if not flat:
+    counts = dict(map(tuple, ranged.groupBy(F.shiftright("_rid", 33).alias("p")).count().collect()))
+    if not counts:
         return ranged.drop("_rid").withColumn(name, F.lit(None).cast("long"))
-    offsets = F.create_map(*flat)
-    number = offsets[F.shiftright("_rid", 33)] + F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)) + 1
+    before = accumulate((counts.get(p, 0) for p in range(max(counts))), initial=0)
+    offsets = F.array(*(F.lit(n).cast("long") for n in before))
+    number = F.get(offsets, F.shiftright("_rid", 33).cast("int")) + F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)) + 1
     return ranged.withColumn(name, number.cast("long")).drop("_rid")
 
 
