@@ -2,7 +2,9 @@
 
 1. Equal sets are found by hash; one document stands for each.
 2. A set is cut into more segments than two similar sets can have differences,
-   so similar sets share a whole segment. Segment hashes give candidate clusters.
+   so similar sets share a whole segment. Segments of small sets would be short and
+   common by chance; these sets share one of their rarest n-grams instead. Either gives
+   candidate clusters.
 3. Within a cluster the sets, in one global order of their n-grams, form a
    prefix tree. Walking it with one set counts shared prefixes once and leaves
    subtrees whose lengths rule out enough overlap.
@@ -23,6 +25,9 @@ from cobble.sources.tables import read_table
 N = 3
 PERCENT = 90
 
+# Sets of size classes up to this one are matched by their rarest n-grams.
+SMALL = 140
+
 # Larger clusters are dealt over several tasks, each comparing two parts.
 PART_NGRAMS = 4_000_000
 
@@ -51,31 +56,58 @@ def ngram_set(text: str | None, n: int = N) -> np.ndarray:
     return np.unique(grams)
 
 
+def size_classes(n: int, percent: int = PERCENT) -> list[int]:
+    """Ends of the size classes in which a set of ``n`` members meets sets that may be alike but not equal.
+
+    Sets are alike only if their sizes are, so a set belongs to its own class and,
+    if it may be alike to larger sets, to the next.
+    """
+    high = 2
+    while high <= n:
+        high = -(-high * 3 // 2)
+    return [top for top in [high] + [-(-high * 3 // 2)] * (100 * n >= percent * high) if differences(top, percent)]
+
+
+def differences(top: int, percent: int) -> int:
+    """Most members that only one of two similar sets smaller than ``top`` has."""
+    # a + b - 2c <= (100 - p) / (100 + p) * (a + b) for sizes a, b and overlap c
+    return 2 * (top - 1) * (100 - percent) // (100 + percent)
+
+
 def segment_hashes(grams: np.ndarray, percent: int = PERCENT) -> list[int]:
-    """Hashes of which two sets share one if their similarity reaches ``percent``.
+    """Hashes of which two sets share one if their similarity reaches ``percent``, for size classes above ``SMALL``.
 
-    Sets are alike only if their sizes are. A set is cut as its size class
-    demands and, if it may be alike to larger ones, as the next class does.
-    Small segments of large sets are left out: they are common by chance, and
-    similar sets share over a third of all segments.
+    A set is cut as each of its size classes demands. Small segments are left out: they
+    are common by chance, and similar sets share over a third of all segments.
     """
-    n, low, hashes = len(grams), 2, []
-    while (high := -(-low * 3 // 2)) <= n:
-        low = high
-    for top in [high] + [-(-high * 3 // 2)] * (100 * n >= percent * high):
-        # a + b - 2c <= (100 - p) / (100 + p) * (a + b) for sizes a, b and overlap c
-        most = 2 * (top - 1) * (100 - percent) // (100 + percent)
-        if not most:
+    hashes = []
+    for top in size_classes(len(grams), percent):
+        if top <= SMALL:
             continue
-        cuts = max(8, most + 1)
-        segment = (mixed(grams) >> np.uint64(20)) % np.uint64(cuts)
+        segment = (mixed(grams) >> np.uint64(20)) % np.uint64(max(8, differences(top, percent) + 1))
         order = np.argsort(segment, kind="stable")
         at, starts, sizes = np.unique(segment[order], return_index=True, return_counts=True)
         sums = np.add.reduceat(mixed(grams[order] + np.uint64(top)), starts)
-        hashes += mixed(sums + at)[sizes >= (3 if n >= 100 else 1)].view(np.int64).tolist()
+        hashes += mixed(sums + at)[sizes >= 3].view(np.int64).tolist()
     return hashes
 
 
+def rare_grams(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``(id, segment)``: for each small set ``(id, n_shingles, grams)`` n-grams of which similar sets share one.
+
+    Of two sets with c common members, in any order of all members, the first n - c + 1 of
+    each have one in common. With the rarest first, hardly any other sets share them.
+    Members that no other set has take up places but match nothing.
+    """
+    each = sets.select("id", "n_shingles", F.explode("grams").alias("gram"))
+    times = each.groupBy("gram").agg(F.count("*").alias("times")).filter("times > 1")
+    shared = each.join(times, "gram").groupBy("id", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("times", "gram"))).alias("shared"))
+    first = F.size("shared") + 1 - F.ceil(F.col("n_shingles") * percent / 100).cast("int")
+    tops = F.get(F.lit([[top for top in size_classes(n, percent) if top <= SMALL] or [0] for n in range(SMALL)]), F.col("n_shingles").cast("int"))
+    rare = shared.filter(first > 0).select("id", F.explode(tops).alias("top"), F.slice("shared", F.lit(1), first).alias("rare"))
+    return rare.select("id", "top", F.explode("rare.gram").alias("gram")).select("id", F.xxhash64("top", "gram").alias("segment"))
+
+
 class PrefixTree:
     """Sets of numbers as paths of a tree; each set owns the part of its path that no earlier set has."""
 
@@ -176,15 +208,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         def work(rows):
             sets = [ngram_set(t, n) for t in rows["text"]]
             keys = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-            return rows["id"], [len(s) for s in sets], keys, [segment_hashes(s, percent) for s in sets]
+            small = [s.view(np.int64) if min(size_classes(len(s), percent), default=SMALL + 1) <= SMALL else [] for s in sets]
+            return rows["id"], [len(s) for s in sets], keys, [segment_hashes(s, percent) for s in sets], small
 
         return work
 
-    sets = checkpointed(map_texts(rows, "id long, n_shingles long, key binary, segments array<long>", sets_of))
+    sets = checkpointed(map_texts(rows, "id long, n_shingles long, key binary, segments array<long>, grams array<long>", sets_of))
     first = sets.filter("key is not null and id is not null").groupBy("key").agg(F.min("id").alias("first"))
     first = checkpointed(first)
-    segments = (sets.join(first.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
-                .select("id", F.explode("segments").alias("segment")))
+    distinct = sets.join(first.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    segments = distinct.select("id", F.explode("segments").alias("segment")).unionByName(checkpointed(rare_grams(distinct, percent)))
     shared = segments.groupBy("segment").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
     clusters = component_of(segments.join(shared.select("segment", "least"), "segment").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct())
 

@@ -85,6 +85,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert jaccard_join.near_duplicates(frame(spark, ODD).limit(0)).count() == 0
 
 
+def test_a_common_phrase_does_not_gather_short_texts(spark, monkeypatch):
+    # Made-up texts of 60 words: 20 in all of them, 40 of their own; the last differs from the first in one word.
+    texts = [" ".join([f"all{w}" for w in range(20)] + [f"own{i}x{w}" for w in range(40)]) for i in range(300)]
+    texts.append(texts[0] + " more")
+    gathered, component_of = [], jaccard_join.component_of
+    monkeypatch.setattr(jaccard_join, "component_of", lambda links: gathered.append(component_of(links)) or gathered[-1])
+    found = jaccard_join.near_duplicates(frame(spark, list(enumerate(texts))), percent=80, n=5)
+    assert {r.doc_id: r.component_id for r in found.collect() if r.doc_id != r.component_id} == {300: 0}
+    assert gathered[0].count() == 2
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in component_of(links).collect()} == {0}
