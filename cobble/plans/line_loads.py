@@ -1,12 +1,11 @@
 """Loading raw line files: typed tables, lines set aside, and a report of both.
 
-Each table is parsed and written in one pass. Spark counts the lines as they pass
-(observed metrics), so the report costs no further read.
+Each table is parsed once, as it is written; the report counts what was written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobble.functions.parsing import lenient_int
@@ -43,14 +42,17 @@ def load_lines(lines: DataFrame, source: str, is_header, parse, folder: str) ->
 
     Valid and rejected lines are the two partitions of one table, each with only its own columns filled.
     """
-    read, parsed = Observation(), Observation()
     header: Column = is_header(F.col("value"))
-    lines = lines.select("value").observe(read, F.count("*").alias("lines"), F.count_if(header).alias("headers"))
-    rows = parse(lines).observe(parsed, F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("rejected"))
+    lines = lines.select("value")
+    rows = parse(lines)
     typed = [c for c in rows.columns if c not in ("value", "valid")]
     rows = rows.select("valid", F.when(~F.col("valid"), F.col("value")).alias("line"), *(F.when(F.col("valid"), F.col(c)).alias(c) for c in typed))
     rows.write.partitionBy("valid").mode("overwrite").parquet(f"{folder}/{source}")
-    return read.get["lines"], read.get["headers"], parsed.get["valid"], parsed.get["rejected"]
+    # Observed metrics would save this, but after one of them logistic models fail for the rest of the session:
+    # they keep the session, which can't be sent to tasks any more.
+    read = lines.agg(F.count("*"), F.count_if(header)).first()
+    written = lines.sparkSession.read.schema("valid string").parquet(f"{folder}/{source}")
+    return *read, *written.agg(F.count_if(F.col("valid") == "true"), F.count_if(F.col("valid") == "false")).first()
 
 
 def typed_lines(spark: SparkSession, folder: str, source: str) -> DataFrame:

@@ -29,6 +29,16 @@ def test_loaded_tables_hold_every_line_once(spark, sf01, tmp_path):
         assert {x for x, in rejected} <= {r.value for r in read_table(spark, sf01, source).select("value").distinct().collect()}
 
 
+def test_models_work_after_a_load(spark, sf01):
+    line_loads.raw_lines_load(spark, sf01)
+    assert passengers.survival_model(spark, sf01).count() == 1
+
+
+def test_an_empty_table_is_loaded(spark, tmp_path):
+    lines = spark.createDataFrame([], "value string")
+    assert line_loads.load_lines(lines, "candy_lines", *line_loads.SOURCES["candy_lines"], str(tmp_path)) == (0, 0, 0, 0)
+
+
 def test_a_caller_may_cut_periods_otherwise(spark, sf01):
     class Whole(activity.Periods):
         PAUSE = activity.timedelta(days=10_000)
