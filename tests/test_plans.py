@@ -1,6 +1,8 @@
 """Physical-plan checks: pushdown, pruning, partial aggregation, bounded top-k
 and no Python in the hot path."""
 
+import re
+
 import pytest
 
 from cobble.plans import listings, ratings, recommend, text_lines, trips
@@ -75,3 +77,10 @@ def test_listing_reports_read_only_their_columns(spark, sf01, job, absent):
             schema = line[line.index("ReadSchema"):]
             for col in absent:
                 assert f"{col}:" not in schema, (col, schema)
+
+
+@pytest.mark.parametrize("job", [recommend.item_neighbor_recommend])
+def test_neighbor_scores_are_summed_where_their_user_is(spark, sf01, job):
+    # Only the seen pairs are dealt by user and item, never the far more numerous scores.
+    dealt = re.findall(r"Exchange hashpartitioning\(user_id#\d+L, item_id#\d+L", plan_of(job(spark, sf01)))
+    assert len(dealt) <= 1
