@@ -79,7 +79,7 @@ def test_listing_reports_read_only_their_columns(spark, sf01, job, absent):
                 assert f"{col}:" not in schema, (col, schema)
 
 
-@pytest.mark.parametrize("job", [recommend.item_neighbor_recommend])
+@pytest.mark.parametrize("job", [recommend.item_neighbor_recommend, recommend.user_neighbor_recommend])
 def test_neighbor_scores_are_summed_where_their_user_is(spark, sf01, job):
     # Only the seen pairs are dealt by user and item, never the far more numerous scores.
     dealt = re.findall(r"Exchange hashpartitioning\(user_id#\d+L, item_id#\d+L", plan_of(job(spark, sf01)))
