@@ -102,3 +102,9 @@ def assert_matches_sql(df, base, sql):
     assert df.columns == cols, (df.columns, cols)
     problem = diff_rows(rows_of(df), expected)
     assert problem is None, problem
+
+
+def shuffle_files(spark) -> dict[str, int]:
+    """Shuffle data files now on disk, with their sizes."""
+    found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+    return {f: os.path.getsize(f) for f in found.split("\n") if os.path.basename(f).startswith("shuffle_") and f.endswith(".data") and os.path.exists(f)}
