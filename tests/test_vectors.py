@@ -4,12 +4,14 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cobble.operators.low_rank import product
 from cobble.operators.nearest import nearest
 from cobble.plans import titles
 from cobble.plans.ratings import current
 from cobble.plans.recommend import rating_factors
-from tests.conftest import data_root
+from tests.conftest import data_root, shuffle_files
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
@@ -35,6 +37,19 @@ def test_factors_of_few_ratings(spark, tmp_path):
     assert got["user", 2**40] @ got["item", 5] == pytest.approx(3) and got["user", 2**40] @ got["item", 6] == pytest.approx(4)
 
 
+def test_sums_of_a_product_travel_packed(spark):
+    cells, width = 40_000, 24
+    entries = spark.range(cells).selectExpr("id * 7 AS row", "id % 10000 AS col", "2.0D AS value")
+    vectors = spark.range(10_000).selectExpr("id AS col", *(f"xxhash64(id, {i}) / pow(2D, 63) AS v{i}" for i in range(width)))
+    before = shuffle_files(spark)
+    got = product(entries, F.broadcast(vectors), "col", "row", width)
+    total = got.agg(*(F.sum(f"v{i}") for i in range(width))).first()
+    moved = sum(size for f, size in shuffle_files(spark).items() if f not in before)
+    assert total == pytest.approx([8 * x for x in vectors.agg(*(F.sum(f"v{i}") for i in range(width))).first()], rel=1e-4)
+    # Less than 6 bytes for each number.
+    assert 0 < moved < 6 * cells * width
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_similar_titles(spark, name):
     base = os.path.join(data_root(), name)
