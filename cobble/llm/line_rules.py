line_rules: shuffle only texts that may hold recurring lines

Symptom: Removing a host's recurring lines wrote 1.4 times its input to shuffle files, most of it whole texts.
Evidence: Over 0.51 GB it wrote 731 MB, 568 MB of them texts sent to meet their recurring lines, though 61 % of the texts have none. The lines of all texts were also computed and shuffled twice.
Fix: A broadcast filter of fixed size finds the texts that may hold recurring lines; the others stay where they were read. Copies of a text are dropped before its lines are spread out, and both uses share that shuffle.
Effect: at 0.6 GB of input CPU 342 -> 277 s, shuffle 0.91 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 136 -> 118 MB; at 6 GB of input CPU 1797 -> 1607 s, shuffle 9.08 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 18.17 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 0.6 GB of input CPU 236 -> 253 s, shuffle 0.28 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobble.llm.texts import map_texts, words_of
+from cobble.operators.joins import split_by_match
+from cobble.session import checkpointed
 from cobble.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -97,9 +99,13 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def find_lines():
         return lambda rows: (rows["doc"], [list({k for k in line_keys(*x) if k is not None}) for x in zip(rows["text"], rows["host"])])
 
-    lines = map_texts(rows.select("doc", "text", "host"), "doc long, lines array<long>", find_lines).select("doc", F.explode("lines").alias("line")).distinct()
+    # Copies are dropped while a document's lines are still one list.
+    lines = map_texts(rows.select("doc", "text", "host"), "doc long, lines array<long>", find_lines).dropDuplicates(["doc"]).select("doc", F.explode("lines").alias("line"))
     common = lines.groupBy("line").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents).select("line")
-    recurring = lines.join(common, "line").groupBy("doc").agg(F.collect_list("line").alias("recurring"))
+    recurring = checkpointed(lines.join(common, "line").groupBy("doc").agg(F.collect_list("line").alias("recurring")))
+    # Texts are what weighs most, so only those that may lose lines are shuffled to meet them.
+    cut, whole = split_by_match(rows, recurring, "doc")
+    rows = cut.join(recurring, "doc", "left").unionByName(whole, allowMissingColumns=True)
 
     def start():
         def work(rows):
@@ -111,7 +117,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     key = docs.schema[id_col].dataType.simpleString()
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    counted = map_texts(rows.join(recurring, "doc", "left").select("key", "text", "host", "recurring"),
+    counted = map_texts(rows.select("key", "text", "host", "recurring"),
                         f"key {key}, " + ", ".join(f"{n} long" for n in [*names, "length", "chars_left"]) + ", cut boolean, left string", start)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     enough = (F.col("chars_left") >= MIN_CHARS) & (F.col("chars_left") >= MIN_LEFT * F.col("length")) | ~F.col("cut")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cobble.llm import decontamination, jaccard_join, language_model, line_rules, pseudonyms, quality_rules
 from cobble.llm import secrets, sentencepieces, token_counts, url_rules
 from cobble.llm.components import component_of
+from tests.conftest import shuffle_files
 
 WORDS = [a + b for a in "ka lo mi nu pe ra si to".split() for b in "ber den fol gim han jor".split()]
 ODD = [(1, None), (None, "A b"), (2, ""), (2, "  \n\t"), (3, "x" * 50_000), (3, "x" * 50_000)]
@@ -140,6 +141,17 @@ def test_recurring_lines_are_removed_wherever_they_stand(spark):
     assert got[1].text is None and got[3].text == "x" * 50_000
 
 
+def test_only_texts_with_recurring_lines_are_shuffled(spark):
+    # Made-up texts of random letters, which hardly compress; a few share a line.
+    r = random.Random(5)
+    rows = [(i, "".join(r.choices(string.ascii_letters, k=20_000)) + ("\nAll rights reserved" if i < 12 else "")) for i in range(300)]
+    before = shuffle_files(spark)
+    got = {r.doc_id: r.chars_left for r in line_rules.judge_documents(frame(spark, rows)).collect()}
+    moved = sum(size for f, size in shuffle_files(spark).items() if f not in before)
+    assert got == {i: 20_000 for i in range(300)}
+    assert 0 < moved < 300 * 20_000 / 4
+
+
 def test_pseudonyms(spark):
     people = "Mrs. Anna Berg met Mr. Berg"
     data = ["ana.21@mail.example.org", "+1 (988) 555-2485", "42.144.35.254", "4041894974608795"]

@@ -234,3 +234,16 @@ def test_hash_bucket_matches_md5(spark):
     df = spark.range(0, 200)
     got = {r.id: r.b for r in df.select("id", hash_bucket(7, "id", 3).alias("b")).collect()}
     assert got == {i: int(hashlib.md5(f"7:{i}".encode()).hexdigest()[:8], 16) % 3 for i in range(200)}
+
+
+def test_split_by_match_loses_no_match(spark):
+    from cobble.operators.joins import split_by_match
+
+    # Made-up rows: a NULL key on both sides, keys that come twice, and few matches.
+    rows = [(None, "n"), (3, "a"), (3, "a"), *((k, "x") for k in range(5, 2000))]
+    df = spark.createDataFrame(rows, "k long, v string")
+    maybe, never = split_by_match(df, spark.createDataFrame([(None,), (3,), (3,), (7,)], "k long"), "k")
+    assert {(None, "n"), (3, "a"), (7, "x")} <= set(rows_of(maybe)) and maybe.count() < 10
+    assert sorted(rows_of(maybe) + rows_of(never), key=repr) == sorted(rows, key=repr)
+    maybe, never = split_by_match(df, df.limit(0), "k")
+    assert maybe.count() == 0 and never.count() == len(rows)
