@@ -17,12 +17,12 @@ def doubling_fold(df: DataFrame, group: str, order: list[str], value: str) -> Da
 
     The recurrence is linear, so acc_n = sum of x_i * 2^(rows after i): each
     row needs only its position from the end of its group, which
-    ``group_positions`` finds without holding any group in one task, and the
+    ``group_positions`` finds without holding a large group in one task, and the
     sum is an ordinary aggregate that combines inside each task before the
     shuffle. The result is a double; it becomes +infinity beyond the double
     range.
     """
-    placed = group_positions(df, group, [F.col(c).desc() for c in order], "_after")
+    placed = group_positions(df, group, [F.col(c).desc() for c in order], "_after", mostly_small=True)
     term = F.when(F.col(value) == 0, F.lit(0.0)).otherwise(
         F.col(value).cast("double") * F.pow(F.lit(2.0), F.col("_after")))
     return placed.groupBy(group).agg(F.count("*").alias("n"), F.sum(term).alias("value"))

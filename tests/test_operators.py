@@ -247,3 +247,17 @@ def test_split_by_match_loses_no_match(spark):
     assert sorted(rows_of(maybe) + rows_of(never), key=repr) == sorted(rows, key=repr)
     maybe, never = split_by_match(df, df.limit(0), "k")
     assert maybe.count() == 0 and never.count() == len(rows)
+
+
+@pytest.mark.parametrize("mostly_small", [False, True])
+def test_group_positions_of_small_large_and_null_groups(spark, mostly_small):
+    from cobble.operators.ranking import group_positions
+
+    # Made-up rows: group 1 has a third of them, NULL is a group too, the others are small.
+    # Rows without a group get no position.
+    rows = [(1, t) for t in range(500)] + [(None, t) for t in range(40)] + [(g, t) for g in range(2, 242) for t in range(4)]
+    df = spark.createDataFrame(rows, "g long, t long").repartition(7)
+    for part in (df, df.filter("g > 1"), df.filter("g = 1"), df.limit(0)):
+        got = group_positions(part, "g", [F.col("t").desc()], "pos", mostly_small=mostly_small)
+        sizes = {r.g: r["count"] for r in part.groupBy("g").count().collect()}
+        assert sorted(rows_of(got), key=repr) == sorted(((r.g, r.t, sizes[r.g] - 1 - r.t) for r in part.collect() if r.g is not None), key=repr)

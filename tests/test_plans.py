@@ -84,3 +84,9 @@ def test_neighbor_scores_are_summed_where_their_user_is(spark, sf01, job):
     # Only the seen pairs are dealt by user and item, never the far more numerous scores.
     dealt = re.findall(r"Exchange hashpartitioning\(user_id#\d+L, item_id#\d+L", plan_of(job(spark, sf01)))
     assert len(dealt) <= 1
+
+
+def test_fold_of_small_groups_shuffles_rows_once(spark, sf01):
+    # After the current ratings are found, rows go to their user and stay there.
+    plan = plan_of(ratings.user_ordered_fold(spark, sf01))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
